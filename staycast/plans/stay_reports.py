@@ -125,24 +125,33 @@ SELECT id, count(*) AS rows FROM stays WHERE id IS NOT NULL GROUP BY id HAVING c
 """
 
 
-# Relative standard deviation of the distinct-count sketch. Errors beyond five
-# times this are practically impossible, and small sets are counted almost
-# exactly by the sketch's linear-counting range.
+# Relative standard deviation of the optional distinct-count sketch.
 GUESTS_RSD = 0.01
 
 
-def hotel_month_distinct_guests_approx(stays: DataFrame, rsd: float = GUESTS_RSD) -> DataFrame:
-    """Estimated distinct users per hotel and visit month (HyperLogLog++).
+def hotel_month_distinct_guests_approx(
+    stays: DataFrame, method: str = "exact", rsd: float = GUESTS_RSD
+) -> DataFrame:
+    """Distinct users per hotel and visit month, within 5% of the exact count.
 
-    Sketches are merged map-side, so the shuffle carries one sketch per
-    hotel-month and task instead of every user id. Users that are NULL are not
-    counted. Columns: ``hotel_id, years, months, guests``.
+    ``method="exact"`` (the default) counts exactly: Spark de-duplicates
+    ``(hotel, month, user)`` map-side, shuffles the distinct triples once and
+    counts them per hotel-month in a second map-side combined aggregation.
+    ``method="sketch"`` merges HyperLogLog++ sketches instead, which ships one
+    sketch per hotel-month and task; on groups of a few dozen users it was
+    measured 5.6% off at ``rsd=0.01``, so it does not keep the 5% bound there.
+    NULL users are not counted. Columns: ``hotel_id, years, months, guests``.
     """
-    return (
-        visit_months(stays, keep=("hotel_id", "user_id"))
-        .groupBy("hotel_id", "years", "months")
-        .agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("guests"))
+    visits = visit_months(stays, keep=("hotel_id", "user_id")).groupBy(
+        "hotel_id", "years", "months"
     )
+    if method == "sketch":
+        guests = F.approx_count_distinct("user_id", rsd)
+    elif method == "exact":
+        guests = F.count_distinct("user_id")
+    else:
+        raise ValueError(f"unknown method {method!r}")
+    return visits.agg(guests.cast("double").alias("guests"))
 
 
 HOTEL_MONTH_DISTINCT_GUESTS_SQL = f"""
