@@ -17,12 +17,13 @@ AVRO_FORMATS = ("avro", "org.apache.spark.sql.avro.AvroFileFormat")
 
 
 def _avro_format(spark: SparkSession) -> str:
+    """The first Avro source name this session can resolve."""
     for fmt in AVRO_FORMATS:
         try:
             spark.read.format(fmt).schema("probe int").load()
-        except Exception as err:  # the short name may not resolve
+        except Exception as err:
             text = str(err)
-            if "DATA_SOURCE_NOT_FOUND" in text or "ClassNotFound" in text:
+            if "find data source" in text or "NOT_FOUND" in text or "ClassNotFound" in text:
                 continue
         return fmt
     raise RuntimeError("no Avro data source is available in this Spark session")
