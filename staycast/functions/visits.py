@@ -24,18 +24,20 @@ def visit_months(
     checkout: str = "srch_co",
 ) -> DataFrame:
     """One row per visit: the ``keep`` columns plus ``years`` and ``months`` (int)."""
-    ci = parse_day(checkin)
-    co = parse_day(checkout)
+    # Parse each date once; the projection is kept apart from the expansion
+    # because the regular expression is too costly to repeat per reference.
+    # A missing check-in yields a NULL array, which ``inline`` turns into no
+    # rows; a filter here would be pushed below the projection and parse twice.
+    days = stays.select(*keep, parse_day(checkin).alias("_ci"), parse_day(checkout).alias("_co"))
+    ci, co = F.col("_ci"), F.col("_co")
     first = F.struct(F.year(ci).alias("years"), F.month(ci).alias("months"))
     second = F.struct(F.year(co).alias("years"), F.month(co).alias("months"))
-    months = F.when(
-        co.isNotNull() & (F.trunc(co, "month") != F.trunc(ci, "month")),
-        F.array(first, second),
-    ).otherwise(F.array(first))
-    return (
-        stays.where(ci.isNotNull())
-        .select(*keep, F.inline(months))
+    months = (
+        F.when(ci.isNull(), F.lit(None))
+        .when(co.isNotNull() & (F.trunc(co, "month") != F.trunc(ci, "month")), F.array(first, second))
+        .otherwise(F.array(first))
     )
+    return days.select(*keep, F.inline(months))
 
 
 def visits_per_hotel_month(stays: DataFrame) -> DataFrame:

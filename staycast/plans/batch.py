@@ -11,11 +11,15 @@ Layout under the output folder ``out``::
 
     out/tables/<namespace>/stays           raw stays table (external)
     out/tables/<namespace>/hotel_weather   raw weather table (external)
-    out/tables/<namespace>/joined_data     wide table, created only if absent
     out/top_monthly_range                  report folders, overwritten per run
     out/busiest_per_month
     out/extended_stay_weather
     out/stay_weather_wide                  rows of joined_data
+
+The wide table is the largest dataset by far (every stay times every reading
+of its hotel), so ``joined_data`` is stored directly in its export folder: one
+write serves both, and the folder holds the table's rows by construction. A
+``joined_data`` found at another location is exported by copying its rows.
 """
 
 from __future__ import annotations
@@ -32,8 +36,10 @@ from staycast.sources.io import (
     ensure_namespace,
     export_parquet,
     replace_table,
+    same_folder,
     scan_parquet,
     scan_source,
+    table_location,
 )
 
 STAYS_TABLE = "stays"
@@ -91,13 +97,12 @@ def refresh_wide_table(stays: DataFrame, weather: DataFrame, layout: Layout) ->
     """Rebuild ``joined_data`` and its export from the current input on every run."""
     spark = stays.sparkSession
     ensure_namespace(spark, layout.namespace)
-    table = replace_table(
+    replace_table(
         stay_weather_wide(stays, weather),
         layout.namespace,
         WIDE_TABLE,
-        layout.table(WIDE_TABLE),
+        layout.export("stay_weather_wide"),
     )
-    export_parquet(table, layout.export("stay_weather_wide"))
     return spark.read.parquet(layout.export("stay_weather_wide"))
 
 
@@ -127,16 +132,24 @@ def batch_run(
     export_parquet(
         extended_stay_weather(stays, weather, longer_than), layout.export("extended_stay_weather")
     )
-    joined = create_table_if_absent(
-        stay_weather_wide(stays, weather),
-        layout.namespace,
-        WIDE_TABLE,
-        layout.table(WIDE_TABLE),
-    )
-    export_parquet(joined, layout.export("stay_weather_wide"))
+    export_wide_table(spark, stay_weather_wide(stays, weather), layout)
     return dataset_counts(spark, layout)
 
 
+def export_wide_table(spark: SparkSession, wide: DataFrame, layout: Layout) -> DataFrame:
+    """Create ``joined_data`` from ``wide`` only if absent; its rows end up in the export.
+
+    The table is created in the export folder itself, so a fresh run writes
+    the rows once. An existing table is never changed; if it lives elsewhere
+    its rows are copied to the export folder.
+    """
+    export = layout.export("stay_weather_wide")
+    joined = create_table_if_absent(wide, layout.namespace, WIDE_TABLE, export)
+    if not same_folder(table_location(spark, layout.namespace, WIDE_TABLE), export):
+        export_parquet(joined, export)
+    return spark.read.parquet(export)
+
+
 def dataset_counts(spark: SparkSession, layout: Layout) -> DataFrame:
     """``(dataset, rows)`` for the two raw tables and the four export folders.
 

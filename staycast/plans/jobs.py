@@ -19,12 +19,12 @@ from staycast.plans import stay_reports, stay_weather, weather_reports
 from staycast.plans.batch import (
     Layout,
     batch_run,
+    export_wide_table,
     ingest_hotel_weather,
     ingest_stays,
     refresh_wide_table,
 )
 from staycast.sources.io import (
-    create_table_if_absent,
     ensure_namespace,
     export_parquet,
     replace_table,
@@ -208,16 +208,10 @@ def stay_weather_wide_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the wide join as ``joined_data`` if absent and export its rows."""
     layout = new_layout(spark, "stay_weather_wide")
     ensure_namespace(spark, layout.namespace)
-    table = create_table_if_absent(
-        stay_weather.stay_weather_wide(
-            read_stays(spark, source_dir), read_weather(spark, source_dir)
-        ),
-        layout.namespace,
-        "joined_data",
-        layout.table("joined_data"),
+    wide = stay_weather.stay_weather_wide(
+        read_stays(spark, source_dir), read_weather(spark, source_dir)
     )
-    export_parquet(table, layout.export("stay_weather_wide"))
-    return spark.read.parquet(layout.export("stay_weather_wide"))
+    return export_wide_table(spark, wide, layout)
 
 
 def stay_weather_wide_refresh_job(spark: SparkSession, source_dir: str) -> DataFrame:
