@@ -8,12 +8,13 @@ The one join without a day, the wide table, goes through
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staycast.functions.dates import in_window, is_longer_than, parse_day
 from staycast.functions.visits import visits_per_hotel_month
 from staycast.operators.endpoints import daily_temperature, endpoint_matches
+from staycast.operators.sequence import next_in_group
 from staycast.operators.skew import skew_full_outer_join
 from staycast.plans.sql import day_sql
 from staycast.plans.stay_reports import VISITS_SQL
@@ -58,17 +59,30 @@ def extended_stay_weather(stays: DataFrame, weather: DataFrame, longer_than: int
     matches = endpoint_matches(long, weather, "avg_tmpr_c", "address").where(
         F.col("avg_tmpr_c").isNotNull()
     )
-    by_temp = Window.partitionBy("b_id").orderBy("avg_tmpr_c")
-    whole = Window.partitionBy("b_id")
-    gaps = matches.select(
+    return pooled_gaps(matches)
+
+
+def pooled_gaps(matches: DataFrame) -> DataFrame:
+    """Gaps between each stay's sorted temperatures, and the stay's mean.
+
+    ``matches`` holds ``b_id, checkin, checkout, address, avg_tmpr_c`` with
+    non-NULL ids and temperatures. The successor of each value comes from
+    ``operators.sequence.next_in_group`` and the mean from a map-side combined
+    aggregation, so a stay id with a large share of all matches never sits in
+    a single task.
+    """
+    ordered = next_in_group(matches, "b_id", "avg_tmpr_c", next_col="_next_temp")
+    gaps = ordered.where(F.col("_next_temp").isNotNull()).select(
         "b_id",
         "checkin",
         "checkout",
         "address",
-        (F.lead("avg_tmpr_c").over(by_temp) - F.col("avg_tmpr_c")).alias("temperature_diff"),
-        F.avg("avg_tmpr_c").over(whole).alias("average_temperature"),
+        (F.col("_next_temp") - F.col("avg_tmpr_c")).alias("temperature_diff"),
+    )
+    means = matches.groupBy("b_id").agg(F.avg("avg_tmpr_c").alias("average_temperature"))
+    return gaps.join(means, "b_id").select(
+        "b_id", "checkin", "checkout", "address", "temperature_diff", "average_temperature"
     )
-    return gaps.where(F.col("temperature_diff").isNotNull())
 
 
 def stay_weather_trend(stays: DataFrame, weather: DataFrame, longer_than: int = 7) -> DataFrame:

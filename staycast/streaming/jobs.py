@@ -19,7 +19,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -27,6 +27,7 @@ from staycast.functions.dates import is_longer_than
 from staycast.functions.visits import visit_months
 from staycast.operators.endpoints import endpoint_matches
 from staycast.operators.topk import top_k_global, top_k_ranked
+from staycast.plans.stay_weather import pooled_gaps
 from staycast.sources.io import ensure_namespace, qualified, replace_table
 from staycast.streaming.runner import start
 
@@ -235,17 +236,7 @@ def extended_stay_weather_stream(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select("b_id", F.inline(_MATCH))
-        by_temp = Window.partitionBy("b_id").orderBy("avg_tmpr_c")
-        whole = Window.partitionBy("b_id")
-        gaps = rows.select(
-            "b_id",
-            "checkin",
-            "checkout",
-            "address",
-            (F.lead("avg_tmpr_c").over(by_temp) - F.col("avg_tmpr_c")).alias("temperature_diff"),
-            F.avg("avg_tmpr_c").over(whole).alias("average_temperature"),
-        ).where(F.col("temperature_diff").isNotNull())
-        gaps.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch={batch_id}")
+        pooled_gaps(rows).write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch={batch_id}")
 
     return start(
         pooled.writeStream.outputMode("update").foreachBatch(write), checkpoint, until_caught_up

@@ -115,3 +115,23 @@ def test_quality_splits_are_complete(spark, data_root):
         "invalid_checkout",
         "reversed",
     }
+
+
+def test_next_in_group_splits_hot_group(spark):
+    from staycast.operators.sequence import next_in_group
+
+    rng = random.Random(9)
+    # Group 1 holds most rows; values repeat and include NaN.
+    rows = [(1, float(rng.randint(0, 40))) for _ in range(400)]
+    rows += [(g, float(rng.randint(0, 5))) for g in range(2, 30) for _ in range(rng.randint(1, 4))]
+    rows += [(1, float("nan")), (1, float("nan")), (5, float("nan"))]
+    df = spark.createDataFrame(rows, "g long, v double")
+    got = next_in_group(df, "g", "v", partitions=7)
+    by_group = {}
+    for g, v in rows:
+        by_group.setdefault(g, []).append(v)
+    expected = []
+    for g, values in by_group.items():
+        ordered = sorted(values, key=lambda x: (x != x, x))
+        expected += [(g, a, b) for a, b in zip(ordered, ordered[1:] + [None])]
+    assert spark_bag(got, ["g", "v", "next_value"]) == bag(expected)

@@ -99,3 +99,12 @@ def test_wide_join_is_keyed_on_hotel_and_bucket(inputs):
     assert re.search(r"SortMergeJoin.*FullOuter", text) or "FullOuter" in text
     assert re.search(r"hashpartitioning\(hotel_id#\d+L, _skew_l_bucket", text)
     assert "BroadcastExchange" in text
+
+
+def test_stay_pool_is_split_by_range_segments(inputs):
+    stays, weather, _ = inputs
+    text = plan(stay_weather.extended_stay_weather(stays, weather), "simple")
+    # The successor window runs per (range partition, stay) segment over
+    # checkpointed rows, never per stay id alone.
+    assert re.search(r"lead\(avg_tmpr_c[^\n]*windowspecdefinition\(_seq_part#\d+, b_id", text)
+    assert "Scan ExistingRDD" in text
