@@ -148,8 +148,9 @@ def stay_mean_temperature(stays: DataFrame, weather: DataFrame, longer_than: int
     """Mean temperature over every day of each long stay, check-in through check-out.
 
     Readings are first summed per hotel and day; each distinct long stay is
-    expanded into its days and equi-joined on ``(hotel, day)``, so the join
-    never tests a stay against readings outside its interval. Identical stays
+    expanded into its days (clipped to the span of its hotel's readings) and
+    equi-joined on ``(hotel, day)``, so the join never tests a stay against
+    readings outside its interval. Identical stays
     rows are handled once and re-expanded at the end, keeping repeats.
     Columns: ``b_id, hotel_id, checkin, checkout, readings, average_temperature``.
     """
@@ -166,9 +167,24 @@ def stay_mean_temperature(stays: DataFrame, weather: DataFrame, longer_than: int
         )
         .agg(F.count(F.lit(1)).alias("_copies"))
     )
-    stay_days = distinct_stays.select(
-        "*",
-        F.explode(F.sequence(parse_day("checkin"), parse_day("checkout"))).alias("_day"),
+    # Only days on which the hotel can have readings are expanded, so a stay
+    # with an absurd (but valid) check-out never explodes into years of rows.
+    spans = days.groupBy("_w_id").agg(
+        F.min("_w_day").alias("_first"), F.max("_w_day").alias("_last")
+    )
+    start = F.greatest(parse_day("checkin"), F.col("_first"))
+    stop = F.least(parse_day("checkout"), F.col("_last"))
+    stay_days = (
+        distinct_stays.join(spans, distinct_stays["hotel_id"] == spans["_w_id"])
+        .where(start <= stop)
+        .select(
+            "b_id",
+            "hotel_id",
+            "checkin",
+            "checkout",
+            "_copies",
+            F.explode(F.sequence(start, stop)).alias("_day"),
+        )
     )
     joined = stay_days.join(
         days, (stay_days["hotel_id"] == days["_w_id"]) & (stay_days["_day"] == days["_w_day"])

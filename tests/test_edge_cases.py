@@ -189,3 +189,12 @@ def test_hotel_coverage(spark):
     assert got[4] == (0, 1, dt.date(2018, 1, 1), dt.date(2018, 1, 1), 1)
     assert got[9] == (1, 0, None, None, 1)
     assert None not in got
+
+
+def test_stay_mean_temperature_with_far_checkout(spark):
+    # A valid but far-away check-out only covers the days the hotel has readings.
+    stays = [(15, 1, "2017-01-01", "2999-12-31")]
+    got = stay_weather.stay_mean_temperature(edge_stays(spark, stays), edge_weather(spark)).collect()
+    assert [(r.b_id, r.readings, r.average_temperature) for r in got] == [
+        (15, 6, (10.0 + 31.0 + 12.0 + 4.0 + 10.0 - 2.0) / 6)
+    ]
