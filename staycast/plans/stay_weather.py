@@ -71,7 +71,10 @@ def pooled_gaps(matches: DataFrame) -> DataFrame:
     aggregation, so a stay id with a large share of all matches never sits in
     a single task.
     """
-    ordered = next_in_group(matches, "b_id", "avg_tmpr_c", next_col="_next_temp")
+    # Only the pooled columns go into the checkpointed pass; pruning cannot
+    # reach through a checkpoint.
+    pool = matches.select("b_id", "checkin", "checkout", "address", "avg_tmpr_c")
+    ordered = next_in_group(pool, "b_id", "avg_tmpr_c", next_col="_next_temp")
     gaps = ordered.where(F.col("_next_temp").isNotNull()).select(
         "b_id",
         "checkin",
@@ -79,7 +82,7 @@ def pooled_gaps(matches: DataFrame) -> DataFrame:
         "address",
         (F.col("_next_temp") - F.col("avg_tmpr_c")).alias("temperature_diff"),
     )
-    means = matches.groupBy("b_id").agg(F.avg("avg_tmpr_c").alias("average_temperature"))
+    means = pool.groupBy("b_id").agg(F.avg("avg_tmpr_c").alias("average_temperature"))
     return gaps.join(means, "b_id").select(
         "b_id", "checkin", "checkout", "address", "temperature_diff", "average_temperature"
     )
