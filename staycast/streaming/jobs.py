@@ -6,8 +6,9 @@
   ranges keep their per-key aggregates (counts, minima, maxima, sums) in the
   checkpointed state store. No watermark is set, so a late row is never
   dropped; the state holds one entry per hotel and month. After each
-  micro-batch the current snapshot is ranked or cut to the top k and replaces
-  the result table, which makes a replayed batch harmless.
+  micro-batch the current snapshot is ranked or cut to the top k, written to
+  a slot folder and the result table is pointed at it; a replayed batch
+  rewrites the same result.
 * Endpoint readings are a stream-static join against the weather table,
   appended through the file sink.
 * Long-stay endpoint weather pools all matches of a stay id, which can keep
@@ -28,7 +29,7 @@ from staycast.functions.visits import visit_months
 from staycast.operators.endpoints import endpoint_matches
 from staycast.operators.topk import top_k_global, top_k_ranked
 from staycast.plans.stay_weather import pooled_gaps
-from staycast.sources.io import ensure_namespace, qualified, replace_table
+from staycast.sources.io import ensure_namespace, qualified
 from staycast.streaming.runner import start
 
 
@@ -86,12 +87,26 @@ def _replace_each_batch(
     checkpoint: str,
     until_caught_up: bool,
 ) -> StreamingQuery:
-    """Keep table ``namespace.name`` equal to ``finish(current aggregate snapshot)``."""
+    """Keep table ``namespace.name`` equal to ``finish(current aggregate snapshot)``.
+
+    Each micro-batch writes its result into one of two slot folders under
+    ``path`` (alternating by batch id) and then points the table at it, so a
+    reader sees either the previous or the new result and storage holds at
+    most two results. Only a batch replayed after a stop between the switch
+    and its commit rewrites the slot the table already points at.
+    """
     spark = snapshot.sparkSession
     ensure_namespace(spark, namespace)
+    table = qualified(namespace, name)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        replace_table(finish(batch), namespace, name, path)
+        slot = f"{path.rstrip('/')}/v{batch_id % 2}"
+        finish(batch).write.mode("overwrite").parquet(slot)
+        if spark.catalog.tableExists(f"{namespace}.{name}"):
+            spark.sql(f"ALTER TABLE {table} SET LOCATION '{slot}'")
+            spark.catalog.refreshTable(table)
+        else:
+            spark.catalog.createTable(f"{namespace}.{name}", path=slot, source="parquet")
 
     return start(
         snapshot.writeStream.outputMode("complete").foreachBatch(write),
