@@ -96,9 +96,12 @@ def test_visit_dates_are_parsed_once(inputs):
 def test_wide_join_is_keyed_on_hotel_and_bucket(inputs):
     stays, weather, _ = inputs
     text = plan(stay_weather.stay_weather_wide(stays, weather), "simple")
-    assert re.search(r"SortMergeJoin.*FullOuter", text) or "FullOuter" in text
+    # A streaming left outer sort-merge join on (hotel, bucket) plus an anti
+    # join for readings without stays; never a buffering full outer join.
+    assert re.search(r"SortMergeJoin \[hotel_id#\d+L, _skew_l_bucket#\d+\].*LeftOuter", text)
+    assert "LeftAnti" in text
+    assert "FullOuter" not in text
     assert re.search(r"hashpartitioning\(hotel_id#\d+L, _skew_l_bucket", text)
-    assert "BroadcastExchange" in text
 
 
 def test_stay_pool_is_split_by_range_segments(inputs):
