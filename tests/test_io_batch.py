@@ -135,3 +135,19 @@ def test_refresh_wide_table_replaces_rows(spark, data_root, scratch):
     expected = stay_weather.stay_weather_wide(stays, fewer).count()
     assert got.count() == expected
     assert spark.table(f"{layout.namespace}.joined_data").count() == expected
+
+
+def test_batch_run_reads_avro_stays(spark, data_root, scratch):
+    folder = f"{data_root}/sf0.001"
+    avro = f"{scratch}/avro-stays/{uuid.uuid4().hex}"
+    io.write_avro(read_stays(spark, folder), avro)
+    layout = _layout(scratch)
+    counts = {
+        r.dataset: r.rows
+        for r in batch_run(
+            spark, avro, table_path(folder, "hotel_weather"), layout, stays_format="avro"
+        ).collect()
+    }
+    assert counts == _expected_counts(spark, read_stays(spark, folder), read_weather(spark, folder))
+    stored = spark.table(f"{layout.namespace}.stays")
+    assert stored.columns == read_stays(spark, folder).columns
