@@ -135,3 +135,14 @@ def test_next_in_group_splits_hot_group(spark):
         ordered = sorted(values, key=lambda x: (x != x, x))
         expected += [(g, a, b) for a, b in zip(ordered, ordered[1:] + [None])]
     assert spark_bag(got, ["g", "v", "next_value"]) == bag(expected)
+
+
+def test_bucket_count_is_capped(spark):
+    left = [(1, i) for i in range(300)]
+    right = [(1, j) for j in range(4)]
+    ldf = spark.createDataFrame(left, "lk int, lv int")
+    rdf = spark.createDataFrame(right, "rk int, rv int")
+    hot = hot_keys(ldf, rdf, "lk", "rk", rows_per_task=1, max_hot_keys=5, max_buckets=16).collect()
+    assert [(r[0], r[1]) for r in hot] == [(1, 16)]
+    joined = skew_full_outer_join(ldf, rdf, "lk", "rk", rows_per_task=1, max_buckets=16)
+    assert joined.count() == 1200
