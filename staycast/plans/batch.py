@@ -45,6 +45,9 @@ from staycast.sources.io import (
 STAYS_TABLE = "stays"
 WEATHER_TABLE = "hotel_weather"
 WIDE_TABLE = "joined_data"
+# The wide table repeats every stay per reading; zstd stores it in about half
+# the bytes of Spark's default codec at the same encoding cost.
+WIDE_COMPRESSION = "zstd"
 DATASETS = (
     "stays",
     "hotel_weather",
@@ -102,6 +105,7 @@ def refresh_wide_table(stays: DataFrame, weather: DataFrame, layout: Layout) ->
         layout.namespace,
         WIDE_TABLE,
         layout.export("stay_weather_wide"),
+        compression=WIDE_COMPRESSION,
     )
     return spark.read.parquet(layout.export("stay_weather_wide"))
 
@@ -144,7 +148,9 @@ def export_wide_table(spark: SparkSession, wide: DataFrame, layout: Layout) -> D
     its rows are copied to the export folder.
     """
     export = layout.export("stay_weather_wide")
-    joined = create_table_if_absent(wide, layout.namespace, WIDE_TABLE, export)
+    joined = create_table_if_absent(
+        wide, layout.namespace, WIDE_TABLE, export, compression=WIDE_COMPRESSION
+    )
     if not same_folder(table_location(spark, layout.namespace, WIDE_TABLE), export):
         export_parquet(joined, export)
     return spark.read.parquet(export)

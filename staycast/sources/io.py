@@ -69,27 +69,38 @@ def qualified(namespace: str, name: str) -> str:
     return f"`{namespace}`.`{name}`"
 
 
+def _writer(df: DataFrame, mode: str, fmt: str, path: str, compression: str | None):
+    writer = df.write.mode(mode).format(fmt).option("path", path)
+    return writer.option("compression", compression) if compression else writer
+
+
 def replace_table(
-    df: DataFrame, namespace: str, name: str, path: str, fmt: str = "parquet"
+    df: DataFrame,
+    namespace: str,
+    name: str,
+    path: str,
+    fmt: str = "parquet",
+    compression: str | None = None,
 ) -> DataFrame:
     """Store ``df`` as table ``namespace.name`` at ``path``, replacing rows and schema.
 
-    The target must not be read by ``df`` itself. Returns the stored table.
+    The target must not be read by ``df`` itself. ``compression`` names the
+    file codec (Spark's default when ``None``). Returns the stored table.
     """
     spark = df.sparkSession
     table = qualified(namespace, name)
-    (
-        df.write.mode("overwrite")
-        .format(fmt)
-        .option("path", path)
-        .saveAsTable(table)
-    )
+    _writer(df, "overwrite", fmt, path, compression).saveAsTable(table)
     spark.catalog.refreshTable(table)
     return spark.table(table)
 
 
 def create_table_if_absent(
-    df: DataFrame, namespace: str, name: str, path: str, fmt: str = "parquet"
+    df: DataFrame,
+    namespace: str,
+    name: str,
+    path: str,
+    fmt: str = "parquet",
+    compression: str | None = None,
 ) -> DataFrame:
     """Store ``df`` as ``namespace.name`` only when no such table exists.
 
@@ -100,12 +111,7 @@ def create_table_if_absent(
     spark = df.sparkSession
     table = qualified(namespace, name)
     if not spark.catalog.tableExists(f"{namespace}.{name}"):
-        (
-            df.write.mode("overwrite")
-            .format(fmt)
-            .option("path", path)
-            .saveAsTable(table)
-        )
+        _writer(df, "overwrite", fmt, path, compression).saveAsTable(table)
     return spark.table(table)
 
 
