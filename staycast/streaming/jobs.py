@@ -9,13 +9,16 @@
   micro-batch the current snapshot is ranked or cut to the top k, written to
   a slot folder and the result table is pointed at it; a replayed batch
   rewrites the same result.
+* Quarantine streams check each arriving row on its own and append clean rows
+  and failed rows (with their reason) to two tables, each through its own
+  file sink and checkpoint.
 * Endpoint readings are a stream-static join against the weather table,
   appended through the file sink.
 * Long-stay endpoint weather pools all matches of a stay id, which can keep
-  changing while rows arrive. The state keeps each stay's matched readings;
-  every micro-batch writes the complete new rows of the stays it changed into
-  a folder of its own, and ``current_versions`` reads, per stay, the rows of
-  the latest batch that touched it.
+  changing while rows arrive. Every micro-batch appends its matches to a file
+  table and writes the complete new rows of the stays it touched into a
+  folder of its own; ``current_versions`` reads, per stay, the rows of the
+  latest batch that touched it.
 """
 
 from __future__ import annotations
@@ -28,7 +31,9 @@ from staycast.functions.dates import is_longer_than
 from staycast.functions.visits import visit_months
 from staycast.operators.endpoints import endpoint_matches
 from staycast.operators.topk import top_k_global, top_k_ranked
+from staycast.plans.stay_reports import stay_date_quality
 from staycast.plans.stay_weather import pooled_gaps
+from staycast.plans.weather_reports import weather_quality
 from staycast.sources.io import ensure_namespace, qualified
 from staycast.streaming.runner import start
 
@@ -209,6 +214,78 @@ def top_monthly_range_stream(
     )
 
 
+def _quarantine_stream(
+    clean: DataFrame,
+    quarantined: DataFrame,
+    namespace: str,
+    names: tuple[str, str],
+    path: str,
+    checkpoint: str,
+    until_caught_up: bool,
+) -> tuple[StreamingQuery, StreamingQuery]:
+    root, ckpt = path.rstrip("/"), checkpoint.rstrip("/")
+    clean_name, quarantine_name = names
+    return (
+        append_to_table(
+            clean, namespace, clean_name, f"{root}/clean", f"{ckpt}/clean", until_caught_up
+        ),
+        append_to_table(
+            quarantined,
+            namespace,
+            quarantine_name,
+            f"{root}/quarantine",
+            f"{ckpt}/quarantine",
+            until_caught_up,
+        ),
+    )
+
+
+def weather_quality_stream(
+    weather: DataFrame,
+    namespace: str,
+    path: str,
+    checkpoint: str,
+    until_caught_up: bool = True,
+) -> tuple[StreamingQuery, StreamingQuery]:
+    """Check arriving readings; append them to ``hotel_weather_clean`` or, with
+    their reason, to ``hotel_weather_quarantine``.
+
+    The checks are those of the batch report, row by row, so no state is kept
+    and a restart resumes from each sink's commit log.
+    """
+    clean, quarantined = weather_quality(weather)
+    return _quarantine_stream(
+        clean,
+        quarantined,
+        namespace,
+        ("hotel_weather_clean", "hotel_weather_quarantine"),
+        path,
+        checkpoint,
+        until_caught_up,
+    )
+
+
+def stay_date_quality_stream(
+    stays: DataFrame,
+    namespace: str,
+    path: str,
+    checkpoint: str,
+    until_caught_up: bool = True,
+) -> tuple[StreamingQuery, StreamingQuery]:
+    """Check arriving stays rows; append them to ``stays_clean`` or, with their
+    reason, to ``stays_quarantine``."""
+    clean, quarantined = stay_date_quality(stays)
+    return _quarantine_stream(
+        clean,
+        quarantined,
+        namespace,
+        ("stays_clean", "stays_quarantine"),
+        path,
+        checkpoint,
+        until_caught_up,
+    )
+
+
 def stay_endpoint_readings_stream(
     stays: DataFrame,
     weather: DataFrame,
@@ -224,7 +301,8 @@ def stay_endpoint_readings_stream(
     )
 
 
-_MATCH = "_match"
+_MATCHES = "matches"
+_VERSIONS = "versions"
 
 
 def extended_stay_weather_stream(
@@ -237,30 +315,49 @@ def extended_stay_weather_stream(
 ) -> StreamingQuery:
     """Long-stay endpoint weather over a stream of stays, written as versions.
 
-    Each micro-batch writes the full rows of every stay id it changed to
-    ``path/batch=<id>``, overwriting that folder on a replay. Read the result
-    with ``current_versions(spark, path)``.
+    Each micro-batch appends its endpoint matches to
+    ``path/matches/batch=<id>``, then recomputes every stay id it touched from
+    all matches of that id so far and writes those rows to
+    ``path/versions/batch=<id>``. Both folders are overwritten when a batch is
+    replayed after a stop, so each batch lands once. The matched readings live
+    in files, not in the state store, and are pooled by the same distributed
+    pass as the batch report, so a stay id with a large share of all rows is
+    never gathered into one state entry or one task. Read the result with
+    ``current_versions(spark, path)``.
     """
     long = stays.where(F.col("id").isNotNull() & is_longer_than("srch_ci", "srch_co", longer_than))
-    matches = endpoint_matches(long, weather, "avg_tmpr_c", "address").where(
-        F.col("avg_tmpr_c").isNotNull()
-    )
-    pooled = matches.groupBy("b_id").agg(
-        F.collect_list(F.struct("avg_tmpr_c", "checkin", "checkout", "address")).alias(_MATCH)
+    matches = (
+        endpoint_matches(long, weather, "avg_tmpr_c", "address")
+        .where(F.col("avg_tmpr_c").isNotNull())
+        .select("b_id", "checkin", "checkout", "address", "avg_tmpr_c")
     )
+    root = path.rstrip("/")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("b_id", F.inline(_MATCH))
-        pooled_gaps(rows).write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch={batch_id}")
+        if batch.isEmpty():
+            return
+        spark = batch.sparkSession
+        landed = f"{root}/{_MATCHES}/batch={batch_id}"
+        batch.write.mode("overwrite").parquet(landed)
+        touched = spark.read.parquet(landed).select("b_id").distinct()
+        pool = (
+            spark.read.parquet(f"{root}/{_MATCHES}")
+            .where(F.col("batch") <= batch_id)
+            .join(touched, "b_id", "left_semi")
+            .drop("batch")
+        )
+        pooled_gaps(pool).write.mode("overwrite").parquet(
+            f"{root}/{_VERSIONS}/batch={batch_id}"
+        )
 
     return start(
-        pooled.writeStream.outputMode("update").foreachBatch(write), checkpoint, until_caught_up
+        matches.writeStream.outputMode("append").foreachBatch(write), checkpoint, until_caught_up
     )
 
 
 def current_versions(spark: SparkSession, path: str) -> DataFrame:
-    """Rows of the latest batch that wrote each stay id under ``path``."""
-    versions = spark.read.parquet(path)
+    """Rows of the latest batch that wrote each stay id, for the job stored at ``path``."""
+    versions = spark.read.parquet(f"{path.rstrip('/')}/{_VERSIONS}")
     latest = versions.groupBy("b_id").agg(F.max("batch").alias("batch"))
     return versions.join(latest, ["b_id", "batch"]).select(
         "b_id", "checkin", "checkout", "address", "temperature_diff", "average_temperature"
