@@ -14,6 +14,9 @@
   file sink and checkpoint.
 * Endpoint readings are a stream-static join against the weather table,
   appended through the file sink.
+* The every-day mean of a long stay depends only on its own stays row and the
+  fixed weather table, so each micro-batch's rows are final: they are written
+  to a folder of that batch, overwritten on a replay, with no state kept.
 * Long-stay endpoint weather pools all matches of a stay id, which can keep
   changing while rows arrive. Every micro-batch appends its matches to a file
   table and writes the complete new rows of the stays it touched into a
@@ -32,7 +35,7 @@ from staycast.functions.visits import visit_months
 from staycast.operators.endpoints import endpoint_matches
 from staycast.operators.topk import top_k_global, top_k_ranked
 from staycast.plans.stay_reports import stay_date_quality
-from staycast.plans.stay_weather import pooled_gaps
+from staycast.plans.stay_weather import pooled_gaps, stay_mean_temperature
 from staycast.plans.weather_reports import weather_quality
 from staycast.sources.io import ensure_namespace, qualified
 from staycast.streaming.runner import start
@@ -301,6 +304,38 @@ def stay_endpoint_readings_stream(
     )
 
 
+def stay_mean_temperature_stream(
+    stays: DataFrame,
+    weather: DataFrame,
+    path: str,
+    checkpoint: str,
+    longer_than: int = 7,
+    until_caught_up: bool = True,
+) -> StreamingQuery:
+    """Every-day mean temperature of arriving long stays against a fixed weather table.
+
+    Each micro-batch runs the batch report over its own stays rows and writes
+    the result to ``path/batch=<id>``, overwriting that folder on a replay.
+    Read the result with ``batch_rows(spark, path)``.
+    """
+    root = path.rstrip("/")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
+        rows = stay_mean_temperature(batch, weather, longer_than)
+        rows.write.mode("overwrite").parquet(f"{root}/batch={batch_id}")
+
+    return start(
+        stays.writeStream.outputMode("append").foreachBatch(write), checkpoint, until_caught_up
+    )
+
+
+def batch_rows(spark: SparkSession, path: str) -> DataFrame:
+    """All rows written by the micro-batches of a job stored at ``path``."""
+    return spark.read.parquet(path).drop("batch")
+
+
 _MATCHES = "matches"
 _VERSIONS = "versions"
 
