@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from staycast.operators.dedup import latest_per_key
-from staycast.operators.skew import hot_keys, skew_full_outer_join
+from staycast.operators.skew import hot_keys, join_partitions, skew_full_outer_join
 from staycast.plans import stay_reports
 from staycast.sources.tables import STAY_COLUMNS
 from tests.edge_rows import STAY_SCHEMA
@@ -146,3 +146,19 @@ def test_bucket_count_is_capped(spark):
     assert [(r[0], r[1]) for r in hot] == [(1, 16)]
     joined = skew_full_outer_join(ldf, rdf, "lk", "rk", rows_per_task=1, max_buckets=16)
     assert joined.count() == 1200
+
+
+def test_join_partitions_follow_the_pair_count(spark):
+    # Key 1: 3 x 4 = 12 pairs; key 2 has no right rows; NULL keys never pair.
+    ldf = spark.createDataFrame([(1,), (1,), (1,), (2,), (None,)], "lk int")
+    rdf = spark.createDataFrame([(1,), (1,), (1,), (1,), (None,), (3,)], "rk int")
+    floor = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert join_partitions(ldf, rdf, "lk", "rk", rows_per_task=1, max_partitions=1000) == max(
+        floor, 12
+    )
+    assert join_partitions(ldf, rdf, "lk", "rk", rows_per_task=5, max_partitions=1000) == max(
+        floor, 3
+    )
+    assert join_partitions(ldf, rdf, "lk", "rk", rows_per_task=1, max_partitions=10) == max(
+        floor, 10
+    )

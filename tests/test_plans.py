@@ -104,6 +104,15 @@ def test_wide_join_is_keyed_on_hotel_and_bucket(inputs):
     assert re.search(r"hashpartitioning\(hotel_id#\d+L, _skew_l_bucket", text)
 
 
+def test_wide_join_reuses_its_output_sized_partitioning(inputs):
+    stays, weather, _ = inputs
+    text = plan(stay_weather.stay_weather_wide(stays, weather), "simple")
+    # Each side is shuffled once, by the explicit output-sized repartition;
+    # the sort-merge join adds no exchange of its own on (hotel, bucket).
+    keyed = re.findall(r"Exchange hashpartitioning\((?:hotel_)?id#\d+L, _skew_[lr]_bucket#\d+, \d+\), (\w+)", text)
+    assert sorted(keyed) == ["REPARTITION_BY_NUM", "REPARTITION_BY_NUM"]
+
+
 def test_stay_pool_is_split_by_range_segments(inputs):
     stays, weather, _ = inputs
     text = plan(stay_weather.extended_stay_weather(stays, weather), "simple")
