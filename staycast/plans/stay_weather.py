@@ -82,7 +82,9 @@ def pooled_gaps(matches: DataFrame) -> DataFrame:
         "address",
         (F.col("_next_temp") - F.col("avg_tmpr_c")).alias("temperature_diff"),
     )
-    means = pool.groupBy("b_id").agg(F.avg("avg_tmpr_c").alias("average_temperature"))
+    # The mean reads the same checkpointed rows, so the matches are computed
+    # once rather than again for the mean.
+    means = ordered.groupBy("b_id").agg(F.avg("avg_tmpr_c").alias("average_temperature"))
     return gaps.join(means, "b_id").select(
         "b_id", "checkin", "checkout", "address", "temperature_diff", "average_temperature"
     )
