@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staycast.llm import packing, tokens
+from staycast.llm import packing, phrase_index, tokens
 from staycast.sources.tables import read_table
 
 #: The longest document, in tokens, that fits one training sample.
@@ -29,3 +29,23 @@ def pack_documents_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's token pieces with their places in 2,048-token sequences."""
     docs = read_table(spark, source_dir, "documents")
     return packing.pack(packing.token_pieces(docs, vocabulary_path()))
+
+
+def find_test_items_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far each document consists of passages of the benchmark's items."""
+    found = phrase_index.contamination(
+        read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "benchmark")
+    )
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        is_contaminated().alias("contaminated"),
+    )
+
+
+def is_contaminated() -> Column:
+    """At least a twentieth of the words come from test items."""
+    return (F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words"))
