@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staycast.llm import packing, phrase_index, tokens
+from staycast.llm import near_dup, packing, phrase_index, tokens
 from staycast.sources.tables import read_table
 
 #: The longest document, in tokens, that fits one training sample.
@@ -49,3 +49,8 @@ def find_test_items_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def is_contaminated() -> Column:
     """At least a twentieth of the words come from test items."""
     return (F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words"))
+
+
+def near_duplicates_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The near-duplicate group of every document and the one to keep."""
+    return near_dup.near_duplicates(read_table(spark, source_dir, "documents"))
