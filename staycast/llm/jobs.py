@@ -7,11 +7,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staycast.llm import near_dup, packing, phrase_index, tokens
+from staycast.llm import near_dup, packing, phrase_index, quality, tokens, toxicity
 from staycast.sources.tables import read_table
 
 #: The longest document, in tokens, that fits one training sample.
 TOKEN_LIMIT = 512
+#: Documents below this quality score count as poor.
+GOOD_ENOUGH = 0.3
 
 
 def vocabulary_path() -> str:
@@ -54,3 +56,31 @@ def is_contaminated() -> Column:
 def near_duplicates_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """The near-duplicate group of every document and the one to keep."""
     return near_dup.near_duplicates(read_table(spark, source_dir, "documents"))
+
+
+def quality_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A quality score for every document, learnt from four fifths of the labels."""
+    docs = read_table(spark, source_dir, "documents")
+    held_out = fold("doc_id") == 0
+    labels = read_table(spark, source_dir, "labels").where(~held_out)
+    scored = quality.quality_scores(docs, labels.select("doc_id", F.col("quality").alias("label")))
+    return scored.select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= GOOD_ENOUGH).cast("int").alias("predicted"),
+    )
+
+
+def fold(column: str) -> Column:
+    """One of five parts that a row belongs to by its id."""
+    return F.crc32(F.col(column).cast("string")) % 5
+
+
+def toxicity_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Toxicity category probabilities and a verdict for every document."""
+    labels = read_table(spark, source_dir, "labels")
+    return toxicity.toxicity_scores(
+        read_table(spark, source_dir, "documents"),
+        labels.select("doc_id", F.col("toxic").alias("label")),
+    )
