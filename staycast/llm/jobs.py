@@ -7,13 +7,37 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staycast.llm import near_dup, packing, phrase_index, quality, tokens, toxicity
+from staycast.llm import (
+    license_scan,
+    link_trust,
+    near_dup,
+    packing,
+    phrase_index,
+    pivot_search,
+    quality,
+    tokens,
+    toxicity,
+)
 from staycast.sources.tables import read_table
 
 #: The longest document, in tokens, that fits one training sample.
 TOKEN_LIMIT = 512
 #: Documents below this quality score count as poor.
 GOOD_ENOUGH = 0.3
+#: Addresses decided beforehand, each with everything below it.
+ADDRESS_RULES = {
+    "com/": "allow",
+    "example.com/en/": "block",
+    "www.example.com/en/": "allow",
+    "net/es/": "block",
+    "net/fr/": "block",
+}
+#: Licence phrases whose every place is reported.
+LICENSE_PHRASES = {
+    "under the mit license": "mit",
+    "apache license version 2": "apache-2",
+    "cc by nc": "cc-by-nc",
+}
 
 
 def vocabulary_path() -> str:
@@ -84,3 +108,34 @@ def toxicity_job(spark: SparkSession, source_dir: str) -> DataFrame:
         read_table(spark, source_dir, "documents"),
         labels.select("doc_id", F.col("toxic").alias("label")),
     )
+
+
+def judge_pages_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether each page may be used, by its address or its host's standing among links."""
+    return link_trust.judge(read_table(spark, source_dir, "pages"), ADDRESS_RULES)
+
+
+def nearest_vectors_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five vectors with the highest inner product for every fiftieth vector."""
+    vectors = read_table(spark, source_dir, "embeddings")
+    return pivot_search.nearest(vectors, F.col("vec_id") % 50 == 0)
+
+
+def scan_licenses_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The licences that every document names, and where the fixed phrases stand."""
+    found = license_scan.scan(read_table(spark, source_dir, "documents"), LICENSE_PHRASES)
+    phrases = F.filter("found", lambda x: x.form == "phrase")
+
+    def labels(of: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(of, lambda x: x.label))), ",")
+
+    return found.withColumn("base", phrases).select(
+        "doc_id",
+        "n_words",
+        F.size("base").cast("long").alias("n_base"),
+        F.array_min("base.start").alias("first_word"),
+        F.array_max("base.start").alias("last_word"),
+        labels(F.col("base")).alias("base_labels"),
+        labels(F.col("found")).alias("labels"),
+        F.coalesce(F.array_max("found.score"), F.lit(0.0)).alias("score"),
+    )
