@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staycast.llm.shared import checkpoint
+from staycast.llm.shared import checkpoint, keep_rows
 from staycast.llm.text import SPACED, batches, buffers, split, windows
 
 STATISTICS = (
@@ -202,3 +202,12 @@ def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
             )
 
     return measured.mapInArrow(judge, "doc_id long, score double")
+
+
+def keep_good(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
+    """The documents, with all their columns, that score at least ``threshold``.
+
+    ``labels`` are those of :func:`quality_scores`; without any, all documents stay.
+    """
+    model = fit(statistics(docs).join(labels.select("doc_id", "label"), "doc_id"))
+    return keep_rows(docs, lambda texts: model.score(text_statistics(texts)) >= threshold)

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staycast.llm.shared import checkpoint
+from staycast.llm.shared import checkpoint, keep_rows
 from staycast.llm.text import ALNUM, batches, hash_phrase, split
 
 #: English words that mark the categories before the last; texts in other
@@ -201,3 +201,15 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, threshold: float = 0.5)
     kinds = ", ".join(f"{c} double" for c in CATEGORIES)
     scored = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(score, f"doc_id long, {kinds}")
     return scored.withColumn("flagged", F.col("toxic") >= threshold)
+
+
+def keep_clean(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """The documents, with all their columns, whose ``toxic`` probability is below ``threshold``."""
+    model = docs.sparkSession.sparkContext.broadcast(fit(docs, labels))
+
+    def decide(texts: pa.Array) -> np.ndarray:
+        chain = Chain(*model.value)
+        row, value = text_features(texts, chain.features)
+        return chain.predict(row, value.astype(np.int64), len(texts))[:, -1] < threshold
+
+    return keep_rows(docs, decide)
