@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from staycast.llm import (
     license_scan,
     link_trust,
+    lm_score,
     near_dup,
     packing,
     phrase_index,
@@ -97,8 +98,8 @@ def quality_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def fold(column: str) -> Column:
-    """One of five parts that a row belongs to by its id."""
-    return F.crc32(F.col(column).cast("string")) % 5
+    """One of five parts that a row belongs to by its id; -1 without one."""
+    return F.coalesce(F.crc32(F.col(column).cast("string")) % 5, F.lit(-1))
 
 
 def toxicity_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -139,3 +140,11 @@ def scan_licenses_job(spark: SparkSession, source_dir: str) -> DataFrame:
         labels(F.col("found")).alias("labels"),
         F.coalesce(F.array_max("found.score"), F.lit(0.0)).alias("score"),
     )
+
+
+def score_texts_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How probable a language model of four fifths of the documents finds each of them."""
+    docs = read_table(spark, source_dir, "documents")
+    held_out = fold("doc_id") == 1
+    training = docs.where(~held_out)
+    return lm_score.text_scores(docs, training).withColumn("held_out", held_out)
