@@ -13,7 +13,8 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staycast.llm.shared import checkpoint, keep_rows
@@ -50,23 +51,70 @@ def _probability(w: np.ndarray, rows: np.ndarray, columns: np.ndarray, earlier:
     return 1 / (1 + np.exp(-np.clip(z, -50, 50)))
 
 
+class Sample(NamedTuple):
+    """Encoded training texts: the features of text i are columns[ends[i]:ends[i + 1]]."""
+
+    columns: np.ndarray
+    ends: np.ndarray
+
+    def blocks(self, size: int = 2048) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """A few texts at a time: which, and the row and column of each of their features."""
+        for at in range(0, len(self.ends) - 1, size):
+            ends = self.ends[at : at + size + 1]
+            rows = np.repeat(np.arange(len(ends) - 1), np.diff(ends))
+            yield slice(at, at + len(ends) - 1), rows, self.columns[ends[0] : ends[-1]].astype(np.int64)
+
+
 def _train(
-    rows: np.ndarray, columns: np.ndarray, earlier: np.ndarray, y: np.ndarray, size: int,
+    sample: Sample, earlier: np.ndarray, y: np.ndarray, used: np.ndarray, size: int,
     steps: int = 150, decay: float = 1e-4,
 ) -> np.ndarray:
-    """Logistic regression by gradient steps scaled to each weight's own slopes."""
-    k, n = earlier.shape[1], max(len(y), 1)
+    """Logistic regression on the ``used`` texts, by steps scaled to each weight's own slopes."""
+    k, n = earlier.shape[1], max(int(used.sum()), 1)
     w, speed, slope = (np.zeros(size + k + 1) for _ in range(3))
     for step in range(1, steps + 1):
-        error = _probability(w, rows, columns, earlier) - y
-        g = np.concatenate([np.bincount(columns, error[rows], size), error @ earlier, [error.sum()]])
-        g = g / n + decay * w
+        g = decay * w
+        for own, rows, columns in sample.blocks():
+            error = (_probability(w, rows, columns, earlier[own]) - y[own]) * used[own] / n
+            g[:size] += np.bincount(columns, error[rows], size)
+            g[size:] += [*(error @ earlier[own]), error.sum()]
         slope = 0.9 * slope + 0.1 * g
         speed = 0.99 * speed + 0.01 * g * g
         w = w - 0.2 * (slope / (1 - 0.9**step)) / (np.sqrt(speed / (1 - 0.99**step)) + 1e-9)
     return w
 
 
+def _train_folds(
+    spark: SparkSession, sample: Broadcast[tuple], earlier: np.ndarray, y: np.ndarray, size: int, last: bool
+) -> tuple[np.ndarray, np.ndarray]:
+    """Weights learnt from all texts, and for each text a probability by a model that had not seen it.
+
+    The ``last`` category needs no such probabilities; they are 0 there.
+
+    Each model is trained in a task of its own.
+    """
+
+    def train(data: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts, fold = Sample(*sample.value), np.arange(len(y)) % FOLDS
+        for part in data:
+            for f in part.column("id").to_pylist():
+                w = _train(texts, earlier, y, fold != f, size)
+                found = np.zeros(len(y))
+                for own, rows, columns in texts.blocks():
+                    found[own] = _probability(w, rows, columns, earlier[own])
+                out = {"id": [f], "w": [w.tobytes()], "unseen": [found[fold == f].tobytes()]}
+                yield pa.RecordBatch.from_pydict(out)
+
+    tasks = spark.range(FOLDS if last else 0, FOLDS + 1, 1, FOLDS + 1)  # number FOLDS leaves out no text
+    unseen = np.zeros(len(y))
+    for row in tasks.mapInArrow(train, "id long, w binary, unseen binary").collect():
+        if row.id < FOLDS:
+            unseen[row.id :: FOLDS] = np.frombuffer(row.unseen)
+        else:
+            weights = np.frombuffer(row.w)
+    return weights, unseen
+
+
 def text_features(texts: pa.Array, known: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """The distinct features of each text: whole words, and words' first four and six bytes.
 
@@ -109,7 +157,7 @@ def fit(
     """Learn the chain from at most ``most_rows`` labelled documents, picked by a hash of the id.
 
     ``labels`` holds ``doc_id`` and ``label`` (1: toxic, 0: not). The features
-    kept are the ``most_features`` whose share among toxic documents differs
+    kept are the ``most_features`` (65,536 at most) whose share among toxic documents differs
     most surely from that among the others.
     """
     sample = labels.where("label in (0, 1)").select(F.col("doc_id").cast("long"), F.col("label").cast("long"))
@@ -143,38 +191,28 @@ def fit(
     def encode(data: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in data:
             for part in batches(whole, most=4 << 20):
-                texts, n = part.column("text"), len(part)
-                row, value = text_features(texts, features)
-                order = np.argsort(row, kind="stable")
-                ends = np.searchsorted(row[order], np.arange(n + 1))
-                lists = pa.ListArray.from_arrays(
-                    pa.array(ends, pa.int32()), pa.array(value[order].astype(np.int32))
-                )
-                y = _marked(texts, part.column("label").to_numpy())
+                row, value = text_features(part.column("text"), features)
+                value = value[np.argsort(row, kind="stable")].astype(np.uint16)
+                ends = np.cumsum(np.bincount(row, minlength=len(part)))[:-1]
+                y = _marked(part.column("text"), part.column("label").to_numpy())
+                columns = [[x.tobytes() for x in z] for z in (np.split(value, ends), y)]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), lists, pa.array(y.tolist(), pa.list_(pa.int32()))],
+                    [part.column("doc_id"), *(pa.array(c, pa.binary()) for c in columns)],
                     ["doc_id", "features", "y"],
                 )
 
-    rows = text.mapInArrow(encode, "doc_id long, features array<int>, y array<int>").collect()
-    rows.sort(key=lambda r: r.doc_id)
-    row = np.repeat(np.arange(len(rows)), [len(r.features) for r in rows])
-    column = np.array([x for r in rows for x in r.features], np.int64)
-    y = np.array([r.y for r in rows], float).reshape(-1, len(CATEGORIES))
-    fold = np.arange(len(rows)) % FOLDS
-    earlier, weights = np.zeros((len(rows), 0)), []
+    rows = text.mapInArrow(encode, "doc_id long, features binary, y binary").toArrow()
+    rows = rows.sort_by([("doc_id", "ascending"), ("features", "ascending")])
+    found = rows["features"].to_pylist()
+    spark = docs.sparkSession
+    shared = spark.sparkContext.broadcast(
+        (np.frombuffer(b"".join(found), np.uint16), np.cumsum([0, *(len(x) // 2 for x in found)]))
+    )
+    y = np.frombuffer(b"".join(rows["y"].to_pylist()), np.int8).reshape(-1, len(CATEGORIES))
+    earlier, weights = np.zeros((len(y), 0)), []
     for k in range(len(CATEGORIES)):
-        weights.append(_train(row, column, earlier, y[:, k], len(features)))
-        if k == len(CATEGORIES) - 1:
-            break
-        unseen = np.zeros(len(rows))
-        for f in range(FOLDS):
-            kept = np.flatnonzero(fold != f)
-            new = np.full(len(rows), -1)
-            new[kept] = np.arange(len(kept))
-            own = new[row] >= 0
-            w = _train(new[row[own]], column[own], earlier[kept], y[kept, k], len(features))
-            unseen[fold == f] = _probability(w, row, column, earlier)[fold == f]
+        w, unseen = _train_folds(spark, shared, earlier, y[:, k], len(features), k == len(CATEGORIES) - 1)
+        weights.append(w)
         earlier = np.column_stack([earlier, unseen])
     return Chain(features, weights)
 
