@@ -45,9 +45,18 @@ def fresh_weights(shares: np.ndarray) -> Weights:
 
 
 class Lanes:
-    """Documents laid out for reading side by side."""
+    """Documents laid out for reading side by side.
 
-    def __init__(self, ids: np.ndarray, bounds: np.ndarray, start: int):
+    With ``longest``, longer documents are cut and each part begins with an empty
+    state, so that no lane outlasts the others; this is for training only.
+    """
+
+    def __init__(self, ids: np.ndarray, bounds: np.ndarray, start: int, longest: int = 0):
+        before = np.concatenate([[start], ids[:-1]])
+        before[bounds[:-1]] = start
+        if longest:
+            step = np.arange(len(ids)) - np.repeat(bounds[:-1], np.diff(bounds))
+            bounds = np.append(np.flatnonzero(step % longest == 0), len(ids))
         lengths = np.diff(bounds)
         count = max(min(LANES, len(lengths)), 1)
         open_ = [(0, lane) for lane in range(count)]
@@ -65,8 +74,6 @@ class Lanes:
         step = np.arange(len(ids)) - np.repeat(bounds[:-1], lengths)
         #: Where each word of the documents stands in the layout.
         self.places = (np.repeat(first, lengths) + step) * count + np.repeat(rank[lane], lengths)
-        before = np.concatenate([[start], ids[:-1]])
-        before[bounds[:-1]] = start
         shape = (int(self.ends[0]), count)
         self.targets, self.inputs = np.full(shape, -1, np.int16), np.zeros(shape, np.int16)
         self.kept = np.ones(shape, np.float32)  # 0 where a document begins

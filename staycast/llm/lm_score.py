@@ -27,6 +27,9 @@ COMMON = 2e-6
 #: The training documents are dealt to rounds in these shares; networks are averaged after each.
 ROUNDS = (0.1, 0.3, 0.6)
 
+#: Words after which training on a text starts with an empty state again.
+PIECE = 1024
+
 
 def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words and the end of each text, and where each text starts."""
@@ -93,7 +96,7 @@ def train(docs: DataFrame, words: np.ndarray, shares: np.ndarray) -> gru.Weights
             for part in batches(whole, most=16 << 20):
                 hashes, bounds = _words(part.column("text"))
                 at, found = _lookup(words["word"], hashes)
-                trainer.learn(gru.Lanes(np.where(found, ids[at], gru.SIZE - 1), bounds, end))
+                trainer.learn(gru.Lanes(np.where(found, ids[at], gru.SIZE - 1), bounds, end, PIECE))
         if trainer.words:
             blob = b"".join(x.astype(np.float32).tobytes() for x in trainer.weights)
             yield pa.RecordBatch.from_pydict({"words": [trainer.words], "weights": [blob]})
