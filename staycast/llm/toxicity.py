@@ -69,15 +69,22 @@ def _train(
     sample: Sample, earlier: np.ndarray, y: np.ndarray, used: np.ndarray, size: int,
     steps: int = 150, decay: float = 1e-4,
 ) -> np.ndarray:
-    """Logistic regression on the ``used`` texts, by steps scaled to each weight's own slopes."""
+    """Logistic regression on the ``used`` texts, by steps scaled to each weight's own slopes.
+
+    The bias is the share of texts in the category and stays so: a text of which
+    no word is known must not be flagged for what it lacks.
+    """
     k, n = earlier.shape[1], max(int(used.sum()), 1)
     w, speed, slope = (np.zeros(size + k + 1) for _ in range(3))
+    inside = (y * used).sum()
+    w[-1] = np.log((inside + 0.5) / (n - inside + 0.5))
     for step in range(1, steps + 1):
         g = decay * w
         for own, rows, columns in sample.blocks():
             error = (_probability(w, rows, columns, earlier[own]) - y[own]) * used[own] / n
             g[:size] += np.bincount(columns, error[rows], size)
-            g[size:] += [*(error @ earlier[own]), error.sum()]
+            g[size:-1] += error @ earlier[own]
+        g[-1] = 0
         slope = 0.9 * slope + 0.1 * g
         speed = 0.99 * speed + 0.01 * g * g
         w = w - 0.2 * (slope / (1 - 0.9**step)) / (np.sqrt(speed / (1 - 0.99**step)) + 1e-9)
@@ -217,7 +224,7 @@ def fit(
     return Chain(features, weights)
 
 
-def toxicity_scores(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
+def toxicity_scores(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
     """The probability of each toxicity category for every whole text.
 
     Returns ``doc_id``, one column per category and ``flagged``, whether the
@@ -241,7 +248,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, threshold: float = 0.5)
     return scored.withColumn("flagged", F.col("toxic") >= threshold)
 
 
-def keep_clean(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
+def keep_clean(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
     """The documents, with all their columns, whose ``toxic`` probability is below ``threshold``."""
     model = docs.sparkSession.sparkContext.broadcast(fit(docs, labels))
 
