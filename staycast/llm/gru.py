@@ -109,10 +109,10 @@ def _read(w: Weights, x: np.ndarray, kept: np.ndarray, state: np.ndarray) -> tup
     return before, after, gates, fresh, drawn
 
 
-def _softmax(states: np.ndarray, weights: np.ndarray) -> np.ndarray:
+def _odds(states: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Unscaled probabilities, and what to divide each row by."""
     p = np.exp(np.clip(states @ weights, -30, 30))
-    p /= p.sum(axis=1, keepdims=True)
-    return p
+    return p, p @ np.ones(p.shape[1], np.float32)
 
 
 def _predict(
@@ -125,29 +125,31 @@ def _predict(
     group, member = wanted // MEMBERS, wanted % MEMBERS
     edges = np.searchsorted(group, np.arange(CLASSES + 1))
     logs = np.zeros(len(targets), np.float32)
-    p = _softmax(states, w.classes)
+    p, whole = _odds(states, w.classes)
     rows = np.arange(len(wanted))
-    found = p[rows, group]
+    found = p[rows, group] / whole
     slopes = pull = None
     if learn:
+        p /= whole[:, None]
         p[rows, group] -= 1
         slopes = Weights(None, None, states.T @ p, np.zeros_like(w.members))
         pull = p @ w.classes.T
     for c in np.flatnonzero(np.diff(edges)):
         own = slice(edges[c], edges[c + 1])
-        q = _softmax(states[own], w.members[c])
+        q, total = _odds(states[own], w.members[c])
         at = rows[: len(q)], member[own]
-        found[own] *= q[at]
+        found[own] *= q[at] / total
         if learn:
+            q /= total[:, None]
             q[at] -= 1
             slopes.members[c] = states[own].T @ q
             pull[own] += q @ w.members[c].T
     logs[order] = np.log(found + 1e-30)
     if not learn:
         return logs, None, None
-    whole = np.zeros((len(targets), HIDDEN + 1), np.float32)
-    whole[order] = pull
-    return logs, slopes, whole
+    back = np.zeros((len(targets), HIDDEN + 1), np.float32)
+    back[order] = pull
+    return logs, slopes, back
 
 
 def log_probabilities(w: Weights, lanes: Lanes) -> np.ndarray:

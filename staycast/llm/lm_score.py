@@ -144,11 +144,11 @@ def text_scores(docs: DataFrame, training: DataFrame) -> DataFrame:
         table, network = shared.value[0], gru.Weights(*shared.value[1])
         logs = np.log10(table["c"] + 0.5)
         for whole in data:
-            for part in batches(whole, most=16 << 20):
+            for part in batches(whole, most=32 << 20):
                 hashes, bounds = _words(part.column("text"))
                 at, found = _lookup(table["word"], hashes)
                 ids = np.where(found, table["id"][at] if len(table) else 0, gru.SIZE - 1)
-                log = np.where(found, logs[at] if len(table) else 0, 0)
+                log = np.where(found, logs[at] if len(table) else 0.0, 0.0)
                 rest = ids == gru.SIZE - 1
                 network_log = gru.log_probabilities(network, gru.Lanes(ids, bounds, end)) / math.log(10)
                 heads, other = bounds[:-1], np.flatnonzero(~found)
