@@ -32,7 +32,9 @@ def whole_vector(column: str, scale: int = 256) -> Column:
 def choose_pivots(vectors: DataFrame, n: int) -> np.ndarray:
     """Up to ``n`` distinct vectors out of 4 ``n``, picked by a hash of their components."""
     picked = vectors.orderBy(F.xxhash64("vector", "vec_id")).limit(4 * n).select("vector").collect()
-    return np.unique(np.array([r.vector for r in picked], float).reshape(len(picked), -1), axis=0)[:n]
+    if not picked:
+        return np.zeros((0, 0))
+    return np.unique(np.array([r.vector for r in picked], float), axis=0)[:n]
 
 
 class Shard:
