@@ -36,10 +36,8 @@ from staycast.sources.io import (
     ensure_namespace,
     export_parquet,
     replace_table,
-    same_folder,
     scan_parquet,
     scan_source,
-    table_location,
 )
 
 STAYS_TABLE = "stays"
@@ -104,9 +102,11 @@ def refresh_wide_table(stays: DataFrame, weather: DataFrame, layout: Layout) ->
         stay_weather_wide(stays, weather),
         layout.namespace,
         WIDE_TABLE,
-        layout.export("stay_weather_wide"),
+        layout.table(WIDE_TABLE),
         compression=WIDE_COMPRESSION,
     )
+    wide = spark.table(f"`{layout.namespace}`.`{WIDE_TABLE}`")
+    export_parquet(wide, layout.export("stay_weather_wide"))
     return spark.read.parquet(layout.export("stay_weather_wide"))
 
 
@@ -141,19 +141,16 @@ def batch_run(
 
 
 def export_wide_table(spark: SparkSession, wide: DataFrame, layout: Layout) -> DataFrame:
-    """Create ``joined_data`` from ``wide`` only if absent; its rows end up in the export.
+    """Create ``joined_data`` from ``wide`` only if absent, then export the rows it holds.
 
-    The table is created in the export folder itself, so a fresh run writes
-    the rows once. An existing table is never changed; if it lives elsewhere
-    its rows are copied to the export folder.
+    Table and export are separate folders: every run overwrites the export, and
+    nothing that happens to the export changes the table.
     """
-    export = layout.export("stay_weather_wide")
     joined = create_table_if_absent(
-        wide, layout.namespace, WIDE_TABLE, export, compression=WIDE_COMPRESSION
+        wide, layout.namespace, WIDE_TABLE, layout.table(WIDE_TABLE), compression=WIDE_COMPRESSION
     )
-    if not same_folder(table_location(spark, layout.namespace, WIDE_TABLE), export):
-        export_parquet(joined, export)
-    return spark.read.parquet(export)
+    export_parquet(joined, layout.export("stay_weather_wide"))
+    return spark.read.parquet(layout.export("stay_weather_wide"))
 
 
 def dataset_counts(spark: SparkSession, layout: Layout) -> DataFrame:

@@ -57,13 +57,13 @@ SCAN_TABLE_SQL = "SELECT * FROM stays"
 
 
 def table_create_if_absent_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Create a weather table, then try again with fewer rows: the first rows stay."""
+    """Create a weather table, then try again with the warm days only: the first rows stay."""
     layout = new_layout(spark, "table_create_if_absent")
     ensure_namespace(spark, layout.namespace)
     weather = read_weather(spark, source_dir)
     create_table_if_absent(weather, layout.namespace, WEATHER, layout.table(WEATHER))
     return create_table_if_absent(
-        weather.limit(0), layout.namespace, WEATHER, layout.table(WEATHER)
+        weather.where("avg_tmpr_c > 15"), layout.namespace, WEATHER, layout.table(WEATHER)
     )
 
 
@@ -71,10 +71,10 @@ TABLE_CREATE_IF_ABSENT_SQL = "SELECT * FROM hotel_weather"
 
 
 def sink_parquet_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Export the weather twice to one folder; the second write replaces the first."""
+    """Export the warm days, then all weather, to one folder; the second write replaces the first."""
     folder = fresh_dir(spark, "staycast", "sink_parquet")
     weather = read_weather(spark, source_dir)
-    export_parquet(weather.limit(0), folder)
+    export_parquet(weather.where("avg_tmpr_c > 15"), folder)
     export_parquet(weather, folder)
     return spark.read.parquet(folder)
 

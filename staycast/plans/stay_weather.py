@@ -231,7 +231,6 @@ def stay_weather_wide(
     weather: DataFrame,
     *,
     rows_per_task: int = 1_000_000,
-    max_hot_keys: int = 10_000,
 ) -> DataFrame:
     """Every stay paired with every reading of its hotel, unmatched rows kept once.
 
@@ -241,14 +240,7 @@ def stay_weather_wide(
     """
     left = stays.select(*[F.col(c).alias("e_id") if c == "id" else F.col(c) for c in STAY_COLUMNS])
     right = weather.select(*WEATHER_COLUMNS)
-    return skew_full_outer_join(
-        left,
-        right,
-        "hotel_id",
-        "id",
-        rows_per_task=rows_per_task,
-        max_hot_keys=max_hot_keys,
-    )
+    return skew_full_outer_join(left, right, "hotel_id", "id", rows_per_task=rows_per_task)
 
 
 STAY_WEATHER_WIDE_SQL = f"""

@@ -115,21 +115,6 @@ def create_table_if_absent(
     return spark.table(table)
 
 
-def table_location(spark: SparkSession, namespace: str, name: str) -> str:
-    """The storage folder of table ``namespace.name``."""
-    info = spark.sql(f"DESCRIBE TABLE EXTENDED {qualified(namespace, name)}")
-    return info.where("col_name = 'Location'").first()["data_type"]
-
-
-def same_folder(a: str, b: str) -> bool:
-    """True when two folder URIs name the same place (``file:`` scheme ignored)."""
-
-    def plain(uri: str) -> str:
-        return uri.removeprefix("file:").replace("///", "/").rstrip("/")
-
-    return plain(a) == plain(b)
-
-
 def append_table(df: DataFrame, namespace: str, name: str, path: str) -> None:
     """Append ``df`` to table ``namespace.name`` at ``path``, creating it if needed."""
     df.write.mode("append").format("parquet").option("path", path).saveAsTable(
@@ -140,3 +125,4 @@ def append_table(df: DataFrame, namespace: str, name: str, path: str) -> None:
 def export_parquet(df: DataFrame, uri: str) -> None:
     """Overwrite folder ``uri`` with the rows of ``df`` as unpartitioned Parquet."""
     df.write.mode("overwrite").parquet(uri)
+

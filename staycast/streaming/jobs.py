@@ -338,6 +338,10 @@ def batch_rows(spark: SparkSession, path: str) -> DataFrame:
 
 _MATCHES = "matches"
 _VERSIONS = "versions"
+_VERSION_ROWS = (
+    "b_id bigint, checkin string, checkout string, address string, "
+    "temperature_diff double, average_temperature double"
+)
 
 
 def extended_stay_weather_stream(
@@ -367,6 +371,9 @@ def extended_stay_weather_stream(
         .select("b_id", "checkin", "checkout", "address", "avg_tmpr_c")
     )
     root = path.rstrip("/")
+    # Without any match the result is still a table, only empty.
+    nothing = stays.sparkSession.createDataFrame([], _VERSION_ROWS)
+    nothing.write.mode("overwrite").parquet(f"{root}/{_VERSIONS}/batch=-1")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():

@@ -128,7 +128,7 @@ def test_wide_join_rows(spark):
 def test_wide_join_salted_equals_plain(spark):
     plain = stay_weather.stay_weather_wide(edge_stays(spark), edge_weather(spark))
     salted = stay_weather.stay_weather_wide(
-        edge_stays(spark), edge_weather(spark), rows_per_task=2, max_hot_keys=2
+        edge_stays(spark), edge_weather(spark), rows_per_task=2
     )
     assert spark_bag(salted) == spark_bag(plain)
 

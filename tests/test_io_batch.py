@@ -125,6 +125,15 @@ def test_batch_rerun_keeps_wide_table(spark, data_root, scratch):
     assert counts["busiest_per_month"] == stay_reports.busiest_per_month(union).count()
 
 
+def test_overwritten_export_is_restored_from_the_table(spark, data_root, scratch):
+    folder = f"{data_root}/sf0.001"
+    layout = _layout(scratch)
+    sources = table_path(folder, "stays"), table_path(folder, "hotel_weather")
+    first = sorted(map(tuple, batch_run(spark, *sources, layout).collect()))
+    spark.range(1).write.mode("overwrite").parquet(layout.export("stay_weather_wide"))
+    assert sorted(map(tuple, batch_run(spark, *sources, layout).collect())) == first
+
+
 def test_refresh_wide_table_replaces_rows(spark, data_root, scratch):
     folder = f"{data_root}/sf0.001"
     layout = _layout(scratch)

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from staycast.operators.dedup import latest_per_key
-from staycast.operators.skew import hot_keys, join_partitions, skew_full_outer_join
+from staycast.operators.skew import hot_keys, key_counts, skew_full_outer_join
 from staycast.plans import stay_reports
 from staycast.sources.tables import STAY_COLUMNS
 from tests.edge_rows import STAY_SCHEMA
@@ -45,7 +45,7 @@ keys = st.one_of(st.none(), st.integers(0, 4))
 def test_skew_join_equals_brute_force(spark, left, right, rows_per_task):
     ldf = spark.createDataFrame(left, "lk int, lv int")
     rdf = spark.createDataFrame(right, "rk int, rv int")
-    got = skew_full_outer_join(ldf, rdf, "lk", "rk", rows_per_task=rows_per_task, max_hot_keys=3)
+    got = skew_full_outer_join(ldf, rdf, "lk", "rk", rows_per_task=rows_per_task)
     assert spark_bag(got) == bag(brute_full_outer(left, right))
 
 
@@ -55,8 +55,9 @@ def test_hot_key_is_split_and_bounded(spark):
     right = [(1, j) for j in range(4)] + [(k, 0) for k in range(2, 40)]
     ldf = spark.createDataFrame(left, "lk int, lv int")
     rdf = spark.createDataFrame(right, "rk int, rv int")
-    hot = hot_keys(ldf, rdf, "lk", "rk", rows_per_task=100, max_hot_keys=5).collect()
-    assert [(r[0], r[1], r[2]) for r in hot] == [(1, 12, True)]
+    hot, partitions = hot_keys(key_counts(ldf, rdf, "lk", "rk"), rows_per_task=100)
+    assert partitions == 13  # 1,238 pairs
+    assert [tuple(r) for r in hot.collect()] == [(1, 300, 13, True)]
     joined = skew_full_outer_join(ldf, rdf, "lk", "rk", rows_per_task=100)
     assert joined.count() == 300 * 4 + 38
 
@@ -137,28 +138,22 @@ def test_next_in_group_splits_hot_group(spark):
     assert spark_bag(got, ["g", "v", "next_value"]) == bag(expected)
 
 
-def test_bucket_count_is_capped(spark):
-    left = [(1, i) for i in range(300)]
-    right = [(1, j) for j in range(4)]
-    ldf = spark.createDataFrame(left, "lk int, lv int")
-    rdf = spark.createDataFrame(right, "rk int, rv int")
-    hot = hot_keys(ldf, rdf, "lk", "rk", rows_per_task=1, max_hot_keys=5, max_buckets=16).collect()
-    assert [(r[0], r[1]) for r in hot] == [(1, 16)]
-    joined = skew_full_outer_join(ldf, rdf, "lk", "rk", rows_per_task=1, max_buckets=16)
-    assert joined.count() == 1200
+def test_hot_matched_unmatched_and_null_keys_are_spread(spark):
+    # Key 1 pairs, key 2 has only left rows, key 3 only right rows; NULLs on both sides.
+    left = spark.range(9000).selectExpr("int(element_at(array(1, 2, null), int(id % 3) + 1)) lk", "id lv")
+    right = spark.range(4000).selectExpr("int(if(id < 10, 1, if(id % 2 = 0, 3, null))) rk", "id rv")
+    joined = skew_full_outer_join(left, right, "lk", "rk", rows_per_task=1000)
+    assert joined.count() == 3000 * 10 + 6000 + 3990
+    per_task = joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+    assert per_task < 6000
 
 
-def test_join_partitions_follow_the_pair_count(spark):
+def test_partitions_follow_the_pair_count(spark):
     # Key 1: 3 x 4 = 12 pairs; key 2 has no right rows; NULL keys never pair.
     ldf = spark.createDataFrame([(1,), (1,), (1,), (2,), (None,)], "lk int")
     rdf = spark.createDataFrame([(1,), (1,), (1,), (1,), (None,), (3,)], "rk int")
     floor = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    assert join_partitions(ldf, rdf, "lk", "rk", rows_per_task=1, max_partitions=1000) == max(
-        floor, 12
-    )
-    assert join_partitions(ldf, rdf, "lk", "rk", rows_per_task=5, max_partitions=1000) == max(
-        floor, 3
-    )
-    assert join_partitions(ldf, rdf, "lk", "rk", rows_per_task=1, max_partitions=10) == max(
-        floor, 10
-    )
+    counts = key_counts(ldf, rdf, "lk", "rk")
+    assert hot_keys(counts, rows_per_task=1)[1] == max(floor, 12)
+    assert hot_keys(counts, rows_per_task=5)[1] == max(floor, 3)
+
