@@ -2,8 +2,8 @@
 
 The package answers questions about dated intervals (stays, from check-in to
 check-out) and daily measurements (weather readings per hotel) with the
-DataFrame API. Every function builds a lazy plan; nothing is collected to the
-driver.
+DataFrame API. Functions build plans; those that need row counts or a
+checkpointed step run small jobs while doing so.
 
 Modules:
 
