@@ -1,6 +1,6 @@
 """Reusable building blocks over DataFrames."""
 
-from staycast.operators.dedup import distinct_rows, latest_per_key
+from staycast.operators.dedup import distinct_rows, greatest_per_key, latest_per_key
 from staycast.operators.endpoints import (
     daily_temperature,
     endpoint_matches,
@@ -14,14 +14,16 @@ from staycast.operators.quality import (
     weather_checks,
 )
 from staycast.operators.skew import hot_keys, skew_full_outer_join
-from staycast.operators.topk import top_k_global, top_k_ranked
+from staycast.operators.topk import rank_by_count, top_k_global, top_k_ranked
 
 __all__ = [
     "daily_temperature",
     "distinct_rows",
     "endpoint_matches",
+    "greatest_per_key",
     "hot_keys",
     "latest_per_key",
+    "rank_by_count",
     "readings_by_day",
     "skew_full_outer_join",
     "split_clean",

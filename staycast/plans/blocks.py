@@ -9,11 +9,12 @@ They let each block be checked on its own against its SQL statement below.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staycast.functions.dates import is_longer_than, nights, parse_day
 from staycast.functions.visits import visits_per_hotel_month
+from staycast.operators.topk import rank_by_count
 from staycast.plans.batch import ingest_stays
 from staycast.plans.jobs import new_layout
 from staycast.plans.sql import day_sql
@@ -28,6 +29,7 @@ from staycast.sources.io import (
 from staycast.sources.tables import (
     STAYS,
     WEATHER,
+    ensure_checkpoint_dir,
     fresh_dir,
     read_redelivery,
     read_stays,
@@ -136,15 +138,30 @@ FILTER_NOT_NULL_SQL = "SELECT * FROM stays WHERE id IS NOT NULL AND hotel_id IS
 
 
 def join_inner_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each stay with each reading of its hotel, matched rows only."""
-    stays = read_stays(spark, source_dir).select(F.col("id").alias("b_id"), "hotel_id")
-    weather = read_weather(spark, source_dir).select("id", "wthr_date", "avg_tmpr_c")
-    return stays.join(weather, stays["hotel_id"] == weather["id"], "inner").drop("id")
+    """Each stay with its hotel's mean temperature, for hotels that have one.
+
+    Readings are reduced to one row per hotel first, so the result has at most one
+    row per stay. Those rows are checkpointed: adaptive execution splits a hotel with
+    many stays only when neither side of the join is an aggregation.
+    """
+    ensure_checkpoint_dir(spark)
+    stays = read_stays(spark, source_dir).select(F.col("id").alias("b_id"), "hotel_id", "srch_ci")
+    hotels = (
+        read_weather(spark, source_dir)
+        .where(F.col("avg_tmpr_c").isNotNull())
+        .groupBy(F.col("id").alias("hotel_id"))
+        .agg(F.avg("avg_tmpr_c").alias("hotel_temperature"))
+        .checkpoint()
+    )
+    return stays.join(hotels, "hotel_id").select("b_id", "hotel_id", "srch_ci", "hotel_temperature")
 
 
 JOIN_INNER_SQL = """
-SELECT s.id AS b_id, s.hotel_id, w.wthr_date, w.avg_tmpr_c
-FROM stays s JOIN hotel_weather w ON s.hotel_id = w.id
+SELECT s.id AS b_id, s.hotel_id, s.srch_ci, w.hotel_temperature
+FROM stays s JOIN (
+  SELECT id, avg(avg_tmpr_c) AS hotel_temperature FROM hotel_weather
+  WHERE avg_tmpr_c IS NOT NULL GROUP BY id
+) w ON s.hotel_id = w.id
 """
 
 
@@ -179,25 +196,11 @@ FROM hotel_weather GROUP BY id, month, year
 def window_rank_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every hotel ranked by visits within its month (1, 1, 3 on ties), without a cut.
 
-    A month can hold every hotel, so the rank is not taken from a window over
-    the month's hotels. Hotels are first counted per (month, visits), a
-    map-side combined aggregation; the running count of hotels with more
-    visits then runs over distinct visit counts only, of which a month has few
-    (n hotels sharing V visits have fewer than sqrt(2V) distinct counts); the
-    rank joins back on (month, visits).
+    A month can hold every hotel, so the ranks are taken over its distinct visit
+    counts instead of over its hotels.
     """
     counts = visits_per_hotel_month(read_stays(spark, source_dir))
-    month = ("years", "months")
-    histogram = counts.groupBy(*month, "visits").agg(F.count(F.lit(1)).alias("_hotels"))
-    above = Window.partitionBy(*month).orderBy(F.desc("visits")).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    ranks = histogram.select(
-        *month,
-        "visits",
-        (F.coalesce(F.sum("_hotels").over(above), F.lit(0)) + 1).cast("int").alias("rankings"),
-    )
-    return counts.join(ranks, [*month, "visits"]).select(
+    return rank_by_count(counts, "visits", ("years", "months")).select(
         "visits", "rankings", "hotel_id", "years", "months"
     )
 

@@ -1,9 +1,8 @@
 """Reports over the stays table alone: visits, rankings, filters and clean-up.
 
 Visit counts come from ``functions.visits``: one scan, an ``inline`` of the
-one or two months a stay counts in, and a map-side combined count. Rankings use
-``rank()`` with a limit, which Spark pre-filters in every task before the
-shuffle (``WindowGroupLimit``).
+one or two months a stay counts in, and a map-side combined count. Rankings order
+the distinct visit counts, not the hotels, so any number of hotels can tie.
 """
 
 from __future__ import annotations
@@ -15,7 +14,7 @@ from staycast.functions.dates import crosses_month, is_longer_than, nights
 from staycast.functions.visits import visit_months, visits_per_hotel_month
 from staycast.operators.dedup import distinct_rows, latest_per_key
 from staycast.operators.quality import split_clean, stay_checks, tag_reasons
-from staycast.operators.topk import top_k_ranked
+from staycast.operators.topk import rank_by_count
 from staycast.plans.sql import day_sql
 
 # DuckDB: one row per visit (hotel, year, month), as a union of check-in rows
@@ -43,8 +42,7 @@ def busiest_per_month(stays: DataFrame, k: int = 10) -> DataFrame:
     Ties share a rank and leave a gap, so a month can keep more than ``k``
     hotels. Columns: ``visits, rankings, hotel_id, years, months``.
     """
-    counts = visits_per_hotel_month(stays)
-    ranked = top_k_ranked(counts, F.desc("visits"), k, partition=("years", "months"))
+    ranked = rank_by_count(visits_per_hotel_month(stays), "visits", ("years", "months"), k)
     return ranked.select("visits", "rankings", "hotel_id", "years", "months")
 
 
@@ -70,8 +68,7 @@ def top_hotels_by_visits(stays: DataFrame, k: int = 10) -> DataFrame:
     per_hotel = (
         visits_per_hotel_month(stays).groupBy("hotel_id").agg(F.sum("visits").alias("visits"))
     )
-    ranked = top_k_ranked(per_hotel, F.desc("visits"), k)
-    return ranked.select("hotel_id", "visits", "rankings")
+    return rank_by_count(per_hotel, "visits", k=k).select("hotel_id", "visits", "rankings")
 
 
 TOP_HOTELS_BY_VISITS_SQL = f"""
@@ -85,6 +82,45 @@ SELECT * FROM (
 """
 
 
+def visits_forecast(stays: DataFrame, first: str = "2017-07", months: int = 3) -> DataFrame:
+    """Expected visits of every hotel in ``months`` months from ``first``, and the real ones.
+
+    A hotel's mean monthly visits before ``first`` are scaled by the season: what that
+    calendar month brought all hotels in earlier years, against their mean month. A
+    calendar month never seen before has factor 1. Only visits before ``first`` enter
+    the forecast. Columns: ``hotel_id, years, months, visits, forecast``.
+    """
+    visits = visits_per_hotel_month(stays).where(F.col("hotel_id").isNotNull())
+    year, month = (int(part) for part in first.split("-"))
+    coming = [divmod(year * 12 + month - 1 + i, 12) for i in range(months)]
+    is_past = F.col("years") * 12 + F.col("months") < year * 12 + month
+    # One row per calendar month with visits of any hotel: small whatever the stays.
+    totals = (
+        visits_per_hotel_month(stays).where(is_past).groupBy("years", "months").agg(F.sum("visits").alias("n"))
+    ).collect()
+    mean = sum(row.n for row in totals) / max(len(totals), 1)
+
+    def season(calendar_month: int) -> float:
+        same = [row.n for row in totals if row.months == calendar_month]
+        return sum(same) / len(same) / mean if same else 1.0
+
+    ahead = F.array(
+        *[
+            F.struct(F.lit(y).alias("years"), F.lit(m + 1).alias("months"), F.lit(season(m + 1)).alias("_season"))
+            for y, m in coming
+        ]
+    )
+    hotels = visits.where(is_past).groupBy("hotel_id").agg(F.sum("visits").alias("_past"))
+    expected = hotels.select("hotel_id", "_past", F.inline(ahead))
+    return expected.join(visits, ["hotel_id", "years", "months"], "left").select(
+        "hotel_id",
+        "years",
+        "months",
+        F.coalesce("visits", F.lit(0)).alias("visits"),
+        (F.col("_past") / F.lit(float(max(len(totals), 1))) * F.col("_season")).alias("forecast"),
+    )
+
+
 def month_crossing_stays(stays: DataFrame) -> DataFrame:
     """Stays whose two valid dates fall in different months, in either order."""
     return stays.where(crosses_month("srch_ci", "srch_co"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from staycast.functions.dates import in_window, is_longer_than, parse_day
 from staycast.functions.visits import visits_per_hotel_month
-from staycast.operators.endpoints import daily_temperature, endpoint_matches
+from staycast.operators.endpoints import daily_temperature, endpoint_matches, readings_by_day
 from staycast.operators.sequence import next_in_group
 from staycast.operators.skew import skew_full_outer_join
 from staycast.plans.sql import day_sql
@@ -66,27 +66,21 @@ def pooled_gaps(matches: DataFrame) -> DataFrame:
     """Gaps between each stay's sorted temperatures, and the stay's mean.
 
     ``matches`` holds ``b_id, checkin, checkout, address, avg_tmpr_c`` with
-    non-NULL ids and temperatures. The successor of each value comes from
-    ``operators.sequence.next_in_group`` and the mean from a map-side combined
-    aggregation, so a stay id with a large share of all matches never sits in
-    a single task.
+    non-NULL ids and temperatures. Both the successor of each value and the mean
+    come from ``operators.sequence.next_in_group``, so a stay id with a large
+    share of all matches never sits in a single task.
     """
     # Only the pooled columns go into the checkpointed pass; pruning cannot
     # reach through a checkpoint.
     pool = matches.select("b_id", "checkin", "checkout", "address", "avg_tmpr_c")
-    ordered = next_in_group(pool, "b_id", "avg_tmpr_c", next_col="_next_temp")
-    gaps = ordered.where(F.col("_next_temp").isNotNull()).select(
+    ordered = next_in_group(pool, "b_id", "avg_tmpr_c", "_next_temp", "average_temperature")
+    return ordered.where(F.col("_next_temp").isNotNull()).select(
         "b_id",
         "checkin",
         "checkout",
         "address",
         (F.col("_next_temp") - F.col("avg_tmpr_c")).alias("temperature_diff"),
-    )
-    # The mean reads the same checkpointed rows, so the matches are computed
-    # once rather than again for the mean.
-    means = ordered.groupBy("b_id").agg(F.avg("avg_tmpr_c").alias("average_temperature"))
-    return gaps.join(means, "b_id").select(
-        "b_id", "checkin", "checkout", "address", "temperature_diff", "average_temperature"
+        "average_temperature",
     )
 
 
@@ -153,50 +147,50 @@ def stay_mean_temperature(stays: DataFrame, weather: DataFrame, longer_than: int
     """Mean temperature over every day of each long stay, check-in through check-out.
 
     Readings are first summed per hotel and day; each distinct long stay is
-    expanded into its days (clipped to the span of its hotel's readings) and
-    equi-joined on ``(hotel, day)``, so the join never tests a stay against
-    readings outside its interval. Identical stays
-    rows are handled once and re-expanded at the end, keeping repeats.
+    expanded into its days (clipped to the days that have readings at all, which
+    one small job looks up) and equi-joined on ``(hotel, day)``, so no step holds
+    all stays of a hotel. Identical stays rows are counted within each input task
+    and expanded again at the end: repeats are kept, and no count exceeds the rows
+    of one task.
     Columns: ``b_id, hotel_id, checkin, checkout, readings, average_temperature``.
     """
     days = daily_temperature(weather).select(
         F.col("id").alias("_w_id"), F.col("wthr_day").alias("_w_day"), "readings", "total"
     )
-    distinct_stays = (
+    stay = ["b_id", "hotel_id", "checkin", "checkout", "_task"]
+    counted = (
         _long_stays(stays.where(F.col("hotel_id").isNotNull()), longer_than)
-        .groupBy(
+        .select(
             F.col("id").alias("b_id"),
             "hotel_id",
             F.col("srch_ci").alias("checkin"),
             F.col("srch_co").alias("checkout"),
+            F.spark_partition_id().alias("_task"),
         )
+        .groupBy(*stay)
         .agg(F.count(F.lit(1)).alias("_copies"))
     )
-    # Only days on which the hotel can have readings are expanded, so a stay
-    # with an absurd (but valid) check-out never explodes into years of rows.
-    spans = days.groupBy("_w_id").agg(
-        F.min("_w_day").alias("_first"), F.max("_w_day").alias("_last")
-    )
-    start = F.greatest(parse_day("checkin"), F.col("_first"))
-    stop = F.least(parse_day("checkout"), F.col("_last"))
-    stay_days = (
-        distinct_stays.join(spans, distinct_stays["hotel_id"] == spans["_w_id"])
-        .where(start <= stop)
-        .select(
-            "b_id",
-            "hotel_id",
-            "checkin",
-            "checkout",
-            "_copies",
-            F.explode(F.sequence(start, stop)).alias("_day"),
-        )
+    # Only days on which there can be readings are expanded, so a stay with an
+    # absurd (but valid) check-out never explodes into years of rows.
+    first, last = readings_by_day(weather).agg(F.min("wthr_day"), F.max("wthr_day")).first()
+    start = F.greatest(parse_day("checkin"), F.lit(first).cast("date"))
+    stop = F.least(parse_day("checkout"), F.lit(last).cast("date"))
+    stay_days = counted.where((start <= stop) & F.lit(first is not None)).select(
+        *stay, "_copies", F.explode(F.sequence(start, stop)).alias("_day")
     )
     joined = stay_days.join(
         days, (stay_days["hotel_id"] == days["_w_id"]) & (stay_days["_day"] == days["_w_day"])
     )
-    per_stay = joined.groupBy("b_id", "hotel_id", "checkin", "checkout", "_copies").agg(
-        F.sum("readings").alias("readings"),
-        (F.sum("total") / F.sum("readings")).alias("average_temperature"),
+    # A fixed number of partitions keeps the counted repeats spread out; merging
+    # small partitions would bring them together again before they are expanded.
+    tasks = int(stays.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    per_stay = (
+        joined.repartition(tasks, *stay)
+        .groupBy(*stay, "_copies")
+        .agg(
+            F.sum("readings").alias("readings"),
+            (F.sum("total") / F.sum("readings")).alias("average_temperature"),
+        )
     )
     return per_stay.select(
         "b_id",

@@ -24,6 +24,7 @@ CASES = {
     "project_extend": (blocks.project_extend_job, blocks.PROJECT_EXTEND_SQL),
     "filter_long_stay": (blocks.filter_long_stay_job, blocks.FILTER_LONG_STAY_SQL),
     "filter_not_null": (blocks.filter_not_null_job, blocks.FILTER_NOT_NULL_SQL),
+    "join_inner": (blocks.join_inner_job, blocks.JOIN_INNER_SQL),
     "join_semi": (blocks.join_semi_job, blocks.JOIN_SEMI_SQL),
     "agg_min_max": (blocks.agg_min_max_job, blocks.AGG_MIN_MAX_SQL),
     "window_rank": (blocks.window_rank_job, blocks.WINDOW_RANK_SQL),
@@ -50,12 +51,6 @@ def test_block_matches_sql(name, folder, spark):
     assert spark_bag(df) == duck_bag(duck(folder), sql, df.columns)
 
 
-def test_join_inner_matches_sql(spark, data_root):
-    folder = f"{data_root}/sf0.001"
-    df = blocks.join_inner_job(spark, folder)
-    assert spark_bag(df) == duck_bag(duck(folder), blocks.JOIN_INNER_SQL, df.columns)
-
-
 def test_sort_multi_key_order(spark, data_root):
     rows = blocks.sort_multi_key_job(spark, f"{data_root}/odd").collect()
     keys = [(r.id is not None, r.id or 0, r.wthr_date is not None, r.wthr_date or "") for r in rows]

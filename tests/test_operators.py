@@ -157,3 +157,49 @@ def test_partitions_follow_the_pair_count(spark):
     assert hot_keys(counts, rows_per_task=1)[1] == max(floor, 12)
     assert hot_keys(counts, rows_per_task=5)[1] == max(floor, 3)
 
+
+
+def rows_per_task(df) -> list[int]:
+    return df.rdd.mapPartitions(lambda rows: [sum(1 for _ in rows)]).collect()
+
+
+def test_equal_values_of_one_group_are_spread(spark):
+    from staycast.operators.sequence import next_in_group
+
+    # A third of all rows share one group and one value.
+    rows = spark.range(30_000).selectExpr("if(id % 3 = 0, 0, id) AS g", "if(id % 3 = 0, 5D, id * 1D) AS v")
+    found = next_in_group(rows, "g", "v", partitions=16)
+    hot = found.where("g = 0")
+    assert hot.where("next_value = 5").count() == 9_999
+    assert [r.group_mean for r in hot.select("group_mean").distinct().collect()] == [5.0]
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "64"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        assert max(rows_per_task(next_in_group(rows, "g", "v"))) < 3_000
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def test_rank_by_count_with_every_row_tied(spark):
+    from staycast.operators.topk import rank_by_count
+
+    tied = spark.range(5_000).selectExpr("id", "7L AS n")
+    assert rank_by_count(tied, "n", k=3).where("rankings = 1").count() == 5_000
+    steps = spark.range(5_000).selectExpr("id", "id div 2 AS n")
+    kept = rank_by_count(steps, "n", k=1_501)
+    assert (kept.count(), kept.agg({"rankings": "max"}).first()[0]) == (1_502, 1_501)
+
+
+def test_repeated_long_stays_are_kept(spark):
+    from staycast.plans.stay_weather import stay_mean_temperature
+    from tests.edge_rows import edge_stays, edge_weather
+
+    one = edge_stays(spark, [(1, 1, "2017-01-01", "2017-01-09")])
+    copies = F.explode(F.sequence(F.lit(1), F.lit(3_000)))
+    many = one.withColumn("copy", copies).repartition(6).drop("copy")
+    found = stay_mean_temperature(many, edge_weather(spark))
+    assert found.count() == 3_000
+    assert found.distinct().count() == 1

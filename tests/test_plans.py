@@ -76,7 +76,8 @@ def test_top_k_is_pushed_before_shuffles(inputs):
     ranked = plan(stay_reports.busiest_per_month(stays), "simple")
     assert re.search(r"WindowGroupLimit.*Partial", ranked)
     hotels = plan(stay_reports.top_hotels_by_visits(stays), "simple")
-    assert re.search(r"WindowGroupLimit.*Partial", hotels)
+    # Over all hotels the greatest counts are a sort with a limit in every task.
+    assert "TakeOrderedAndProject" in hotels
 
 
 def test_aggregations_combine_map_side(inputs):
