@@ -23,6 +23,10 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--namespace", required=True, help="catalog namespace for the tables")
     parser.add_argument("--out", required=True, help="folder for tables and exports")
     parser.add_argument("--stays-format", default="parquet", choices=("parquet", "avro"))
+    parser.add_argument("--table-format", default="parquet", help="format of the catalog tables")
+    parser.add_argument(
+        "--refresh-wide", action="store_true", help="rebuild the wide table even if it exists"
+    )
     parser.add_argument("--k", type=int, default=10, help="ranks kept by the top-k reports")
     parser.add_argument("--longer-than", type=int, default=7, help="nights of a long stay")
     args = parser.parse_args(argv)
@@ -34,6 +38,8 @@ def main(argv: list[str] | None = None) -> None:
         args.weather,
         Layout(namespace=args.namespace, out=args.out),
         stays_format=args.stays_format,
+        table_format=args.table_format,
+        refresh_wide=args.refresh_wide,
         k=args.k,
         longer_than=args.longer_than,
     )

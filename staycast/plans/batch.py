@@ -3,7 +3,7 @@
 ``batch_run`` loads both sources into catalog tables, computes the three
 reports and the wide table, and exports all four as Parquet. Every step
 either overwrites its target or, for the wide table, creates it only when
-absent, so a rerun after a stop at any point leaves exactly what one clean
+absent (``refresh_wide=True`` overwrites it too), so a rerun after a stop at any point leaves exactly what one clean
 run leaves: nothing is appended, and a folder or table written halfway is
 overwritten as a whole.
 
@@ -14,12 +14,11 @@ Layout under the output folder ``out``::
     out/top_monthly_range                  report folders, overwritten per run
     out/busiest_per_month
     out/extended_stay_weather
+    out/tables/<namespace>/joined_data     the wide table (external)
     out/stay_weather_wide                  rows of joined_data
 
-The wide table is the largest dataset by far (every stay times every reading
-of its hotel), so ``joined_data`` is stored directly in its export folder: one
-write serves both, and the folder holds the table's rows by construction. A
-``joined_data`` found at another location is exported by copying its rows.
+The wide table is stored apart from its export, so that nothing that happens to
+the exported folder changes the table.
 """
 
 from __future__ import annotations
@@ -71,7 +70,11 @@ class Layout:
 
 
 def ingest_stays(
-    spark: SparkSession, source: str, layout: Layout, fmt: str = "parquet"
+    spark: SparkSession,
+    source: str,
+    layout: Layout,
+    fmt: str = "parquet",
+    table_format: str = "parquet",
 ) -> DataFrame:
     """Load the stays source files, with their own schema, as table ``stays``.
 
@@ -79,11 +82,17 @@ def ingest_stays(
     """
     ensure_namespace(spark, layout.namespace)
     return replace_table(
-        scan_source(spark, source, fmt), layout.namespace, STAYS_TABLE, layout.table(STAYS_TABLE)
+        scan_source(spark, source, fmt),
+        layout.namespace,
+        STAYS_TABLE,
+        layout.table(STAYS_TABLE),
+        table_format,
     )
 
 
-def ingest_hotel_weather(spark: SparkSession, source: str, layout: Layout) -> DataFrame:
+def ingest_hotel_weather(
+    spark: SparkSession, source: str, layout: Layout, table_format: str = "parquet"
+) -> DataFrame:
     """Load the weather Parquet source, directory partitions included, as ``hotel_weather``."""
     ensure_namespace(spark, layout.namespace)
     return replace_table(
@@ -91,10 +100,13 @@ def ingest_hotel_weather(spark: SparkSession, source: str, layout: Layout) -> Da
         layout.namespace,
         WEATHER_TABLE,
         layout.table(WEATHER_TABLE),
+        table_format,
     )
 
 
-def refresh_wide_table(stays: DataFrame, weather: DataFrame, layout: Layout) -> DataFrame:
+def refresh_wide_table(
+    stays: DataFrame, weather: DataFrame, layout: Layout, table_format: str = "parquet"
+) -> DataFrame:
     """Rebuild ``joined_data`` and its export from the current input on every run."""
     spark = stays.sparkSession
     ensure_namespace(spark, layout.namespace)
@@ -103,6 +115,7 @@ def refresh_wide_table(stays: DataFrame, weather: DataFrame, layout: Layout) ->
         layout.namespace,
         WIDE_TABLE,
         layout.table(WIDE_TABLE),
+        table_format,
         compression=WIDE_COMPRESSION,
     )
     wide = spark.table(f"`{layout.namespace}`.`{WIDE_TABLE}`")
@@ -117,6 +130,8 @@ def batch_run(
     layout: Layout,
     *,
     stays_format: str = "parquet",
+    table_format: str = "parquet",
+    refresh_wide: bool = False,
     k: int = 10,
     longer_than: int = 7,
 ) -> DataFrame:
@@ -125,30 +140,46 @@ def batch_run(
     Steps, in order: create the namespace if absent; replace both raw tables
     (rows and schema); export the top temperature ranges, the monthly visit
     ranking and the long-stay endpoint weather, overwriting their folders;
-    create ``joined_data`` from the wide join only if it is absent; export the
-    rows ``joined_data`` holds.
+    create ``joined_data`` from the wide join only if it is absent, or with
+    ``refresh_wide`` replace it; export the rows ``joined_data`` holds.
+    ``table_format`` is the format of all three tables; exports are Parquet.
     """
-    stays = ingest_stays(spark, stays_source, layout, stays_format)
-    weather = ingest_hotel_weather(spark, weather_source, layout)
+    stays = ingest_stays(spark, stays_source, layout, stays_format, table_format)
+    weather = ingest_hotel_weather(spark, weather_source, layout, table_format)
 
     export_parquet(top_monthly_range(weather, k), layout.export("top_monthly_range"))
     export_parquet(busiest_per_month(stays, k), layout.export("busiest_per_month"))
     export_parquet(
         extended_stay_weather(stays, weather, longer_than), layout.export("extended_stay_weather")
     )
-    export_wide_table(spark, stay_weather_wide(stays, weather), layout)
+    if refresh_wide:
+        refresh_wide_table(stays, weather, layout, table_format)
+    else:
+        export_wide_table(stays, weather, layout, table_format)
     return dataset_counts(spark, layout)
 
 
-def export_wide_table(spark: SparkSession, wide: DataFrame, layout: Layout) -> DataFrame:
-    """Create ``joined_data`` from ``wide`` only if absent, then export the rows it holds.
+def export_wide_table(
+    stays: DataFrame, weather: DataFrame, layout: Layout, table_format: str = "parquet"
+) -> DataFrame:
+    """Create ``joined_data`` from the wide join only if absent, then export the rows it holds.
 
     Table and export are separate folders: every run overwrites the export, and
     nothing that happens to the export changes the table.
     """
-    joined = create_table_if_absent(
-        wide, layout.namespace, WIDE_TABLE, layout.table(WIDE_TABLE), compression=WIDE_COMPRESSION
-    )
+    spark = stays.sparkSession
+    ensure_namespace(spark, layout.namespace)
+    # Building the join counts the rows of every hotel, so it is built only when needed.
+    if not spark.catalog.tableExists(f"{layout.namespace}.{WIDE_TABLE}"):
+        create_table_if_absent(
+            stay_weather_wide(stays, weather),
+            layout.namespace,
+            WIDE_TABLE,
+            layout.table(WIDE_TABLE),
+            table_format,
+            compression=WIDE_COMPRESSION,
+        )
+    joined = spark.table(f"`{layout.namespace}`.`{WIDE_TABLE}`")
     export_parquet(joined, layout.export("stay_weather_wide"))
     return spark.read.parquet(layout.export("stay_weather_wide"))
 

@@ -1,7 +1,7 @@
 """Runnable jobs: each takes a Spark session and a source folder.
 
-A source folder holds ``stays.parquet``, ``stays_redelivery.parquet`` and
-``hotel_weather.parquet``. Jobs that must leave tables or folders behind put
+A source folder holds ``stays.parquet``, ``stays_redelivery.parquet``,
+``stay_status.parquet`` and ``hotel_weather.parquet``. Jobs that must leave tables or folders behind put
 them in a new folder under the cluster's shared ``spark.checkpoint.dir`` and
 a namespace of their own, so runs never see each other's output. Each job
 returns a DataFrame of its result; those that export read their rows back
@@ -13,9 +13,11 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from staycast.functions.visits import visits_per_hotel_month
-from staycast.plans import stay_reports, stay_weather, weather_reports
+from staycast.operators.dedup import greatest_per_key
+from staycast.plans import booked_stays, stay_reports, stay_weather, weather_reports
 from staycast.plans.batch import (
     Layout,
     batch_run,
@@ -27,15 +29,17 @@ from staycast.plans.batch import (
 from staycast.sources.io import (
     ensure_namespace,
     export_parquet,
+    point_table,
     replace_table,
 )
 from staycast.sources.tables import (
+    STAY_STATUS,
     STAYS,
     WEATHER,
-    ensure_checkpoint_dir,
     fresh_dir,
     read_redelivery,
     read_stays,
+    read_table,
     read_weather,
     table_path,
 )
@@ -76,6 +80,10 @@ def repeated_weather_readings_job(spark: SparkSession, source_dir: str) -> DataF
     return weather_reports.repeated_weather_readings(read_weather(spark, source_dir))
 
 
+def weather_series_filled_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return weather_reports.weather_series_filled(read_weather(spark, source_dir))
+
+
 def weather_quality_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write clean and quarantined readings to two tables; return the quarantined."""
     clean, quarantined = weather_reports.weather_quality(read_weather(spark, source_dir))
@@ -135,15 +143,15 @@ def stay_date_quality_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def merge_delivery(spark: SparkSession, namespace: str, delivery: DataFrame, path: str) -> DataFrame:
-    """Merge ``delivery`` into table ``namespace.stays`` (stored at ``path``) by id.
+    """Merge ``delivery`` into table ``namespace.stays`` by id and return the table.
 
-    The merged rows are checkpointed before the table is replaced, so the
-    write never reads the table it overwrites.
+    The merged rows go to a new folder under ``path``; the table is pointed at it
+    once it is complete. A merge that stops leaves the table as it was.
     """
-    ensure_checkpoint_dir(spark)
-    current = spark.table(f"`{namespace}`.`{STAYS}`")
-    merged = stay_reports.stays_upsert_latest(current, delivery).checkpoint()
-    return replace_table(merged, namespace, STAYS, path)
+    merged = stay_reports.stays_upsert_latest(spark.table(f"`{namespace}`.`{STAYS}`"), delivery)
+    folder = f"{path.rstrip('/')}/{uuid.uuid4().hex}"
+    merged.write.parquet(folder)
+    return point_table(spark, namespace, STAYS, folder)
 
 
 def stays_upsert_latest_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -151,8 +159,90 @@ def stays_upsert_latest_job(spark: SparkSession, source_dir: str) -> DataFrame:
     layout = new_layout(spark, "stays_upsert_latest")
     ingest_stays(spark, table_path(source_dir, STAYS), layout)
     return merge_delivery(
-        spark, layout.namespace, read_redelivery(spark, source_dir), layout.table(STAYS)
+        spark, layout.namespace, read_redelivery(spark, source_dir), layout.table("stays_merged")
+    )
+
+
+def take_delivery(
+    spark: SparkSession, delivery: DataFrame, weather: DataFrame, layout: Layout
+) -> DataFrame:
+    """Take a later delivery into table ``stays`` and return the visit counts it changed.
+
+    Rows that fail a date or key check go to table ``stays_quarantine`` with their
+    reason; the rest are merged by id. Both stay reports are rebuilt over the merged
+    rows. The table is pointed at them last, so a run that stops can simply be
+    repeated, and taking the same delivery again changes nothing. Columns:
+    ``hotel_id, years, months, visits_before, visits_after``.
+    """
+    clean, quarantined = stay_reports.stay_date_quality(delivery)
+    replace_table(quarantined, layout.namespace, "stays_quarantine", layout.table("stays_quarantine"))
+    current = spark.table(f"`{layout.namespace}`.`{STAYS}`")
+    folder = f"{layout.table('stays_merged')}/{uuid.uuid4().hex}"
+    stay_reports.stays_upsert_latest(current, clean).write.parquet(folder)
+    merged = spark.read.parquet(folder)
+
+    month = ["hotel_id", "years", "months"]
+    before = visits_per_hotel_month(greatest_per_key(current, "id", "date_time"))
+    counts = before.select(*month, F.col("visits").alias("before"), F.lit(0).alias("after")).unionByName(
+        visits_per_hotel_month(merged).select(*month, F.lit(0).alias("before"), F.col("visits").alias("after"))
+    )
+    changes = counts.groupBy(*month).agg(
+        F.sum("before").alias("visits_before"), F.sum("after").alias("visits_after")
+    )
+    export_parquet(changes.where("visits_before <> visits_after"), layout.export("visit_changes"))
+    _export_stay_reports(merged, weather, layout)
+    point_table(spark, layout.namespace, STAYS, folder)
+    return spark.read.parquet(layout.export("visit_changes"))
+
+
+def _export_stay_reports(stays: DataFrame, weather: DataFrame, layout: Layout) -> None:
+    export_parquet(stay_reports.busiest_per_month(stays), layout.export("busiest_per_month"))
+    export_parquet(
+        stay_weather.extended_stay_weather(stays, weather), layout.export("extended_stay_weather")
+    )
+
+
+def delivery_run_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the stays as a table, then take the redelivery into it."""
+    layout = new_layout(spark, "delivery_run")
+    ingest_stays(spark, table_path(source_dir, STAYS), layout)
+    return take_delivery(
+        spark, read_redelivery(spark, source_dir), read_weather(spark, source_dir), layout
+    )
+
+
+def visits_forecast_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return stay_reports.visits_forecast(read_stays(spark, source_dir))
+
+
+# Reports over booked stays alone.
+
+
+def _booked(spark: SparkSession, source_dir: str) -> DataFrame:
+    return booked_stays.booked_stays(
+        read_stays(spark, source_dir), read_table(spark, source_dir, STAY_STATUS)
+    )
+
+
+def booked_stays_run_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the booked stays as a table, export both stay reports over them, return the ranking."""
+    layout = new_layout(spark, "booked_stays_run")
+    ensure_namespace(spark, layout.namespace)
+    booked = replace_table(
+        _booked(spark, source_dir), layout.namespace, "booked_stays", layout.table("booked_stays")
     )
+    _export_stay_reports(booked, read_weather(spark, source_dir), layout)
+    return spark.read.parquet(layout.export("busiest_per_month"))
+
+
+def hotel_night_occupancy_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return booked_stays.hotel_night_occupancy(
+        _booked(spark, source_dir), read_weather(spark, source_dir)
+    )
+
+
+def guest_trips_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return booked_stays.guest_trips(_booked(spark, source_dir))
 
 
 # Reports over stays and weather together.
@@ -207,11 +297,7 @@ def stay_weather_wide_window_job(spark: SparkSession, source_dir: str) -> DataFr
 def stay_weather_wide_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the wide join as ``joined_data`` if absent and export its rows."""
     layout = new_layout(spark, "stay_weather_wide")
-    ensure_namespace(spark, layout.namespace)
-    wide = stay_weather.stay_weather_wide(
-        read_stays(spark, source_dir), read_weather(spark, source_dir)
-    )
-    return export_wide_table(spark, wide, layout)
+    return export_wide_table(read_stays(spark, source_dir), read_weather(spark, source_dir), layout)
 
 
 def stay_weather_wide_refresh_job(spark: SparkSession, source_dir: str) -> DataFrame:

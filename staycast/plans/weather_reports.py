@@ -203,3 +203,54 @@ SELECT * FROM (
   END AS reason FROM hotel_weather
 ) WHERE reason IS NOT NULL
 """
+
+
+def weather_series_filled(weather: DataFrame) -> DataFrame:
+    """A temperature for every hotel and day from its first to its last measured day.
+
+    A measured day has a reading that is neither NULL nor NaN; its temperature is their
+    mean. Days in between lie on the straight line between the measured days around
+    them, ``gap_days`` apart. Columns: ``id, day, temperature, measured, gap_days``.
+    """
+    # One row per hotel and day, so a hotel's window is no longer than the calendar.
+    days = daily_temperature(weather.where(~F.isnan("avg_tmpr_c"))).select(
+        "id", F.col("wthr_day").alias("_from"), F.col("temperature").alias("_t0")
+    )
+    following = Window.partitionBy("id").orderBy("_from")
+    spans = days.select(
+        "*",
+        F.lead("_from").over(following).alias("_to"),
+        F.lead("_t0").over(following).alias("_t1"),
+    )
+    until = F.coalesce(F.date_sub("_to", 1), F.col("_from"))
+    filled = spans.withColumn("day", F.explode(F.sequence(F.col("_from"), until)))
+    measured = F.col("day") == F.col("_from")
+    gap = F.datediff("_to", "_from")
+    line = F.col("_t0") + (F.col("_t1") - F.col("_t0")) * F.datediff("day", "_from") / gap
+    # Rounding must not carry a value past its neighbours.
+    between = F.greatest(F.least(line, F.greatest("_t0", "_t1")), F.least("_t0", "_t1"))
+    return filled.select(
+        "id",
+        "day",
+        F.when(measured, F.col("_t0")).otherwise(between).alias("temperature"),
+        measured.alias("measured"),
+        F.when(measured, F.lit(0)).otherwise(gap).alias("gap_days"),
+    )
+
+
+WEATHER_SERIES_FILLED_SQL = f"""
+WITH m AS (
+  SELECT id, {day_sql('wthr_date')} AS day, avg(avg_tmpr_c) AS t FROM hotel_weather
+  WHERE avg_tmpr_c IS NOT NULL AND NOT isnan(avg_tmpr_c) AND {day_sql('wthr_date')} IS NOT NULL
+  GROUP BY ALL
+), c AS (
+  SELECT id, CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day
+  FROM m GROUP BY id
+)
+SELECT c.id, c.day, a.day = c.day AS measured,
+       CASE WHEN a.day = c.day THEN a.t
+            ELSE a.t + (b.t - a.t) * (c.day - a.day) / (b.day - a.day) END AS temperature,
+       CAST(b.day - a.day AS INTEGER) AS gap_days
+FROM c ASOF JOIN m a ON a.id = c.id AND a.day <= c.day
+       ASOF JOIN m b ON b.id = c.id AND b.day >= c.day
+"""

@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: adaptive execution (partition coalescing and
-# skew-join splitting at runtime) and UTC, so text dates never shift.
+# skew-join splitting at runtime), UTC, so text dates never shift, and the removal
+# of checkpointed rows that nothing refers to any more.
 JOB_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 

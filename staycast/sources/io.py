@@ -16,6 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 AVRO_FORMATS = ("avro", "org.apache.spark.sql.avro.AvroFileFormat")
 
 
+def source_format(spark: SparkSession, fmt: str) -> str:
+    """The name under which this session knows file format ``fmt``."""
+    return _avro_format(spark) if fmt == "avro" else fmt
+
+
 def _avro_format(spark: SparkSession) -> str:
     """The first Avro source name this session can resolve."""
     for fmt in AVRO_FORMATS:
@@ -41,11 +46,7 @@ def scan_parquet(spark: SparkSession, uri: str) -> DataFrame:
 
 def scan_source(spark: SparkSession, uri: str, fmt: str = "parquet") -> DataFrame:
     """Read a self-describing file source: ``parquet`` or ``avro``."""
-    if fmt == "avro":
-        return scan_avro(spark, uri)
-    if fmt == "parquet":
-        return scan_parquet(spark, uri)
-    return spark.read.format(fmt).load(uri)
+    return spark.read.format(source_format(spark, fmt)).load(uri)
 
 
 def write_avro(df: DataFrame, uri: str) -> None:
@@ -89,7 +90,11 @@ def replace_table(
     """
     spark = df.sparkSession
     table = qualified(namespace, name)
-    _writer(df, "overwrite", fmt, path, compression).saveAsTable(table)
+    writer = _writer(df, "overwrite", fmt, path, compression)
+    if fmt == "delta":
+        # Delta keeps the earlier schema unless told otherwise.
+        writer = writer.option("overwriteSchema", "true")
+    writer.saveAsTable(table)
     spark.catalog.refreshTable(table)
     return spark.table(table)
 
@@ -115,6 +120,21 @@ def create_table_if_absent(
     return spark.table(table)
 
 
+def point_table(spark: SparkSession, namespace: str, name: str, path: str) -> DataFrame:
+    """Make ``namespace.name`` read the finished Parquet folder ``path``.
+
+    Until then readers see the table's earlier rows, so a write to ``path`` that
+    stops halfway changes nothing. Returns the table.
+    """
+    table = qualified(namespace, name)
+    if spark.catalog.tableExists(f"{namespace}.{name}"):
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(table)
+    else:
+        spark.catalog.createTable(f"{namespace}.{name}", path=path, source="parquet")
+    return spark.table(table)
+
+
 def append_table(df: DataFrame, namespace: str, name: str, path: str) -> None:
     """Append ``df`` to table ``namespace.name`` at ``path``, creating it if needed."""
     df.write.mode("append").format("parquet").option("path", path).saveAsTable(

@@ -1,4 +1,4 @@
-"""The three hotel tables and where jobs put their own files.
+"""The hotel tables and where jobs put their own files.
 
 A source folder holds one Parquet dataset per table, named ``<table>.parquet``.
 Readers project nothing themselves: Catalyst prunes the columns each job uses
@@ -7,12 +7,14 @@ down to the Parquet scan.
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 STAYS = "stays"
 STAYS_REDELIVERY = "stays_redelivery"
+STAY_STATUS = "stay_status"
 WEATHER = "hotel_weather"
 
 # The 20 stays columns in source order.
@@ -82,12 +84,14 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
     """A folder under the cluster's shared ``spark.checkpoint.dir``.
 
     Jobs that must leave files behind without being given a folder put them
-    here, because every executor can reach it. Without that setting the
-    session's warehouse folder, the other location a cluster shares, is used.
+    here, because every executor can reach it. Without that setting a local
+    session uses its warehouse folder; a cluster has none that is sure to be
+    shared, so there it is an error.
     """
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not base:
-        base = spark.conf.get("spark.sql.warehouse.dir")
+    if not base and not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    base = base or spark.conf.get("spark.sql.warehouse.dir")
     return "/".join([base.rstrip("/"), *parts])
 
 

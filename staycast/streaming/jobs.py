@@ -18,10 +18,8 @@
   fixed weather table, so each micro-batch's rows are final: they are written
   to a folder of that batch, overwritten on a replay, with no state kept.
 * Long-stay endpoint weather pools all matches of a stay id, which can keep
-  changing while rows arrive. Every micro-batch appends its matches to a file
-  table and writes the complete new rows of the stays it touched into a
-  folder of its own; ``current_versions`` reads, per stay, the rows of the
-  latest batch that touched it.
+  changing while rows arrive. The stream only appends each micro-batch's matches;
+  ``pooled_matches`` pools them all once, when the result is wanted.
 """
 
 from __future__ import annotations
@@ -33,11 +31,11 @@ from pyspark.sql.streaming import StreamingQuery
 from staycast.functions.dates import is_longer_than
 from staycast.functions.visits import visit_months
 from staycast.operators.endpoints import endpoint_matches
-from staycast.operators.topk import top_k_global, top_k_ranked
+from staycast.operators.topk import rank_by_count, top_k_global
 from staycast.plans.stay_reports import stay_date_quality
 from staycast.plans.stay_weather import pooled_gaps, stay_mean_temperature
 from staycast.plans.weather_reports import weather_quality
-from staycast.sources.io import ensure_namespace, qualified
+from staycast.sources.io import ensure_namespace, point_table, qualified
 from staycast.streaming.runner import start
 
 
@@ -105,16 +103,11 @@ def _replace_each_batch(
     """
     spark = snapshot.sparkSession
     ensure_namespace(spark, namespace)
-    table = qualified(namespace, name)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         slot = f"{path.rstrip('/')}/v{batch_id % 2}"
         finish(batch).write.mode("overwrite").parquet(slot)
-        if spark.catalog.tableExists(f"{namespace}.{name}"):
-            spark.sql(f"ALTER TABLE {table} SET LOCATION '{slot}'")
-            spark.catalog.refreshTable(table)
-        else:
-            spark.catalog.createTable(f"{namespace}.{name}", path=slot, source="parquet")
+        point_table(spark, namespace, name, slot)
 
     return start(
         snapshot.writeStream.outputMode("complete").foreachBatch(write),
@@ -139,7 +132,7 @@ def busiest_per_month_stream(
     )
 
     def finish(snapshot: DataFrame) -> DataFrame:
-        ranked = top_k_ranked(snapshot, F.desc("visits"), k, partition=("years", "months"))
+        ranked = rank_by_count(snapshot, "visits", ("years", "months"), k)
         return ranked.select("visits", "rankings", "hotel_id", "years", "months")
 
     return _replace_each_batch(
@@ -336,12 +329,7 @@ def batch_rows(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).drop("batch")
 
 
-_MATCHES = "matches"
-_VERSIONS = "versions"
-_VERSION_ROWS = (
-    "b_id bigint, checkin string, checkout string, address string, "
-    "temperature_diff double, average_temperature double"
-)
+_MATCH_ROWS = "b_id bigint, checkin string, checkout string, address string, avg_tmpr_c double"
 
 
 def extended_stay_weather_stream(
@@ -352,17 +340,11 @@ def extended_stay_weather_stream(
     longer_than: int = 7,
     until_caught_up: bool = True,
 ) -> StreamingQuery:
-    """Long-stay endpoint weather over a stream of stays, written as versions.
-
-    Each micro-batch appends its endpoint matches to
-    ``path/matches/batch=<id>``, then recomputes every stay id it touched from
-    all matches of that id so far and writes those rows to
-    ``path/versions/batch=<id>``. Both folders are overwritten when a batch is
-    replayed after a stop, so each batch lands once. The matched readings live
-    in files, not in the state store, and are pooled by the same distributed
-    pass as the batch report, so a stay id with a large share of all rows is
-    never gathered into one state entry or one task. Read the result with
-    ``current_versions(spark, path)``.
+    """Match arriving long stays with their endpoint readings, for ``pooled_matches``.
+
+    Each micro-batch's matches are written to ``path/batch=<id>``; a batch replayed
+    after a stop overwrites that folder, so each one lands once. No match is read
+    again while rows arrive, and none is kept in streaming state.
     """
     long = stays.where(F.col("id").isNotNull() & is_longer_than("srch_ci", "srch_co", longer_than))
     matches = (
@@ -370,37 +352,15 @@ def extended_stay_weather_stream(
         .where(F.col("avg_tmpr_c").isNotNull())
         .select("b_id", "checkin", "checkout", "address", "avg_tmpr_c")
     )
-    root = path.rstrip("/")
-    # Without any match the result is still a table, only empty.
-    nothing = stays.sparkSession.createDataFrame([], _VERSION_ROWS)
-    nothing.write.mode("overwrite").parquet(f"{root}/{_VERSIONS}/batch=-1")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        spark = batch.sparkSession
-        landed = f"{root}/{_MATCHES}/batch={batch_id}"
-        batch.write.mode("overwrite").parquet(landed)
-        touched = spark.read.parquet(landed).select("b_id").distinct()
-        pool = (
-            spark.read.parquet(f"{root}/{_MATCHES}")
-            .where(F.col("batch") <= batch_id)
-            .join(touched, "b_id", "left_semi")
-            .drop("batch")
-        )
-        pooled_gaps(pool).write.mode("overwrite").parquet(
-            f"{root}/{_VERSIONS}/batch={batch_id}"
-        )
+        batch.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch={batch_id}")
 
     return start(
         matches.writeStream.outputMode("append").foreachBatch(write), checkpoint, until_caught_up
     )
 
 
-def current_versions(spark: SparkSession, path: str) -> DataFrame:
-    """Rows of the latest batch that wrote each stay id, for the job stored at ``path``."""
-    versions = spark.read.parquet(f"{path.rstrip('/')}/{_VERSIONS}")
-    latest = versions.groupBy("b_id").agg(F.max("batch").alias("batch"))
-    return versions.join(latest, ["b_id", "batch"]).select(
-        "b_id", "checkin", "checkout", "address", "temperature_diff", "average_temperature"
-    )
+def pooled_matches(spark: SparkSession, path: str) -> DataFrame:
+    """The long-stay report over all matches that the job at ``path`` has written."""
+    return pooled_gaps(spark.read.schema(_MATCH_ROWS).parquet(path))

@@ -41,9 +41,9 @@ def spark(scratch: str) -> SparkSession:
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
-    """DuckDB with the three tables of ``folder`` as views."""
+    """DuckDB with the hotel tables of ``folder`` as views."""
     con = duckdb.connect()
-    for table in ("stays", "stays_redelivery", "hotel_weather"):
+    for table in ("stays", "stays_redelivery", "stay_status", "hotel_weather"):
         con.execute(
             f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{folder}/{table}.parquet')"
         )

@@ -11,6 +11,7 @@ from staycast.plans import stay_reports, stay_weather, weather_reports
 from staycast.plans.batch import Layout, batch_run, refresh_wide_table
 from staycast.sources import io
 from staycast.sources.tables import read_stays, read_weather, table_path
+from tests.edge_rows import edge_stays, edge_weather
 from tests.helpers import spark_bag
 
 
@@ -160,3 +161,19 @@ def test_batch_run_reads_avro_stays(spark, data_root, scratch):
     assert counts == _expected_counts(spark, read_stays(spark, folder), read_weather(spark, folder))
     stored = spark.table(f"{layout.namespace}.stays")
     assert stored.columns == read_stays(spark, folder).columns
+
+
+def test_batch_run_can_refresh_the_wide_table(spark, data_root, scratch):
+    layout = _layout(scratch)
+    stays, weather = edge_stays(spark), edge_weather(spark)
+    source = f"{layout.out}/source"
+    weather.write.parquet(f"{source}/weather")
+    stays.write.parquet(f"{source}/stays")
+    batch_run(spark, f"{source}/stays", f"{source}/weather", layout)
+    edge_stays(spark, [(99, 1, "2017-01-01", "2017-01-02")]).write.mode("append").parquet(f"{source}/stays")
+    kept = batch_run(spark, f"{source}/stays", f"{source}/weather", layout)
+    fresh = batch_run(spark, f"{source}/stays", f"{source}/weather", layout, refresh_wide=True)
+    rows = [{r.dataset: r.rows for r in run.collect()}["stay_weather_wide"] for run in (kept, fresh)]
+    readings = weather.where("id = 1").count()
+    assert rows[1] - rows[0] == readings
+    assert spark.table(f"{layout.namespace}.joined_data").count() == rows[1]
