@@ -19,6 +19,7 @@ from staycast.plans.batch import ingest_stays
 from staycast.plans.jobs import new_layout
 from staycast.plans.sql import day_sql
 from staycast.plans.stay_reports import VISITS_PER_HOTEL_MONTH_SQL
+from staycast.plans.weather_reports import temperature_range
 from staycast.sources.io import (
     create_table_if_absent,
     ensure_namespace,
@@ -88,18 +89,18 @@ SINK_PARQUET_SQL = "SELECT * FROM hotel_weather"
 
 
 def project_rename_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Stays under the names the long-stay report uses."""
+    """The party and room counts of every stay under readable names."""
     return read_stays(spark, source_dir).select(
-        F.col("id").alias("b_id"),
-        F.col("srch_ci").alias("checkin"),
-        F.col("srch_co").alias("checkout"),
-        F.col("hotel_id").alias("hotelId"),
-        "user_id",
+        F.col("id").alias("stay_id"),
+        F.col("srch_rm_cnt").alias("rooms"),
+        F.col("srch_adults_cnt").alias("adults"),
+        F.col("srch_children_cnt").alias("children"),
     )
 
 
 PROJECT_RENAME_SQL = """
-SELECT id AS b_id, srch_ci AS checkin, srch_co AS checkout, hotel_id AS hotelId, user_id
+SELECT id AS stay_id, srch_rm_cnt AS rooms, srch_adults_cnt AS adults,
+       srch_children_cnt AS children
 FROM stays
 """
 
@@ -180,11 +181,7 @@ JOIN_SEMI_SQL = "SELECT * FROM stays WHERE hotel_id IN (SELECT id FROM hotel_wea
 
 def agg_min_max_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Temperature range per hotel and stored month, every group."""
-    return (
-        read_weather(spark, source_dir)
-        .groupBy("id", "month", "year")
-        .agg((F.max("avg_tmpr_c") - F.min("avg_tmpr_c")).alias("max_temp_diff"))
-    )
+    return temperature_range(read_weather(spark, source_dir))
 
 
 AGG_MIN_MAX_SQL = """
