@@ -38,12 +38,22 @@ class Chain(NamedTuple):
 
     def predict(self, rows: np.ndarray, columns: np.ndarray, n: int) -> np.ndarray:
         """Probabilities, one column per category, from the features that each row has."""
-        found = np.zeros((n, 0))
+        found, earlier = np.zeros((n, 0)), np.zeros((n, 0))
         for w in self.weights:
-            found = np.column_stack([found, _probability(w, rows, columns, found)])
+            own = _probability(w, rows, columns, earlier)
+            found = np.column_stack([found, own])
+            earlier = np.column_stack([earlier, own - _of_unknown(w)])
         return found
 
 
+def _of_unknown(w: np.ndarray) -> float:
+    """The probability of a text without known words.
+
+    Later models get earlier probabilities less this, so such a text stays at the bias in every category.
+    """
+    return 1 / (1 + np.exp(-w[-1]))
+
+
 def _probability(w: np.ndarray, rows: np.ndarray, columns: np.ndarray, earlier: np.ndarray) -> np.ndarray:
     k = earlier.shape[1]
     words = np.bincount(rows, w[: len(w) - k - 1][columns], len(earlier))
@@ -220,7 +230,7 @@ def fit(
     for k in range(len(CATEGORIES)):
         w, unseen = _train_folds(spark, shared, earlier, y[:, k], len(features), k == len(CATEGORIES) - 1)
         weights.append(w)
-        earlier = np.column_stack([earlier, unseen])
+        earlier = np.column_stack([earlier, unseen - _of_unknown(w)])
     return Chain(features, weights)
 
 
