@@ -5,8 +5,8 @@ sorted once per tree by a stretch of their MinHash signature. Classes whose
 stretches begin alike stand side by side there; how long a common beginning
 counts adapts to how crowded the region is. Likely neighbours are confirmed on
 their full shingle sets. Where a document has more likely neighbours than it
-names, an exact search by rare shingles finds the links still missing between
-groups, so crowds lose none.
+names, or stands in a region too large to compare all its rows, an exact search
+by rare shingles finds the links still missing between groups, so crowds lose none.
 """
 
 from __future__ import annotations
@@ -126,7 +126,8 @@ def likely_pairs(
 ) -> np.ndarray:
     """Pairs of sorted rows that may reach the similarity ``least``, as row numbers.
 
-    A row paired with itself has likely partners that are not all named.
+    A row paired with itself may have likely partners that are not all named:
+    there are too many, or its region was split and they stand in another part.
     """
     n = len(keys)
     same = keys[1:] == keys[:-1]
@@ -142,7 +143,10 @@ def likely_pairs(
     beside = beside[alike(beside, beside + 1) > 0]
     found = [np.stack([beside, beside + 1], axis=1)]
     edges = np.concatenate([[0], np.flatnonzero(common < depth) + 1, [n]])
-    for run in np.flatnonzero(np.diff(edges) > 2):
+    lengths = np.diff(edges)
+    parted = np.flatnonzero(np.repeat(lengths > REGION, lengths))
+    found.append(np.stack([parted, parted], axis=1))
+    for run in np.flatnonzero(lengths > 2):
         for first, last in regions(common, int(edges[run]), int(edges[run + 1]), depth):
             rows = np.arange(first, last)
             score = alike(rows[:, None], rows[None, :])

@@ -60,6 +60,18 @@ def test_near_duplicates_match_all_pairs(documents):
         assert row.kept == (row.doc_id == row.component_id)
 
 
+def test_copies_with_own_passages_join_their_base_text(documents):
+    base = prose(70, 340, 10_000)
+    texts = [(0, base)]
+    for copy in range(1, 1001):  # 85 % like the base text, about 74 % like each other
+        own = " ".join(f"x{copy}y{k}" for k in range(59))
+        texts.append((copy, f"{base} {own}" if copy % 2 else f"{own} {base}"))
+    assert len(shingles(base)) >= 0.85 * len(shingles(texts[1][1]))
+    found = near_dup.near_duplicates(documents(texts)).collect()
+    assert len(found) == len(texts)
+    assert [r.doc_id for r in found if r.component_id != 0] == []
+
+
 def test_contamination_matches_a_plain_search(documents, spark):
     items = {1: prose(50, 40), 2: "only four words here", 3: prose(50, 40), 10: "", 11: None}
     texts = [
