@@ -2,7 +2,7 @@
 
 Every licence has a name, written as a regular expression over lower-case words
 with one space between them, and key words of which a text must hold one before
-its rules are tried. Names are looked for in four forms, from a machine-readable
+its rules are tried; every way to write the name holds one of them. Names are looked for in four forms, from a machine-readable
 tag to a mere mention. Where finds overlap, one that lies within another of the
 same or a higher rank is dropped.
 """
@@ -30,13 +30,13 @@ apache-1 | apache | apache(?: software)?(?: licen[cs]e)? #1.0
 apache | apache | apache(?: software)? licen[cs]e
 bsd-4-clause | bsd | (?:bsd 4 clause|4 clause bsd|original bsd|four clause bsd)(?: licen[cs]e)?
 bsd-3-clause | bsd | (?:bsd 3 clause|3 clause bsd|new bsd|modified bsd|revised bsd|three clause bsd)(?: licen[cs]e)?
-bsd-2-clause | bsd | (?:bsd 2 clause|2 clause bsd|simplified bsd|freebsd|two clause bsd)(?: licen[cs]e)?
+bsd-2-clause | bsd freebsd | (?:bsd 2 clause|2 clause bsd|simplified bsd|freebsd|two clause bsd)(?: licen[cs]e)?
 0bsd | 0bsd bsd | (?:0bsd|zero clause bsd|bsd zero clause)(?: licen[cs]e)?
 bsd | bsd | bsd(?: style)? licen[cs]e
 isc | isc | isc licen[cs]e
-gpl-3 | gnu gpl gplv3 | (?:gnu )?(?:gplv3|(?:gpl|general public licen[cs]e) #3.0)(?: only| or later| or any later version)?
-gpl-2 | gnu gpl gplv2 | (?:gnu )?(?:gplv2|(?:gpl|general public licen[cs]e) #2.0)(?: only| or later| or any later version)?
-gpl-1 | gnu gpl | (?:gnu )?(?:gpl|general public licen[cs]e) #1.0
+gpl-3 | gpl gplv3 general | (?:gnu )?(?:gplv3|(?:gpl|general public licen[cs]e) #3.0)(?: only| or later| or any later version)?
+gpl-2 | gpl gplv2 general | (?:gnu )?(?:gplv2|(?:gpl|general public licen[cs]e) #2.0)(?: only| or later| or any later version)?
+gpl-1 | gpl general | (?:gnu )?(?:gpl|general public licen[cs]e) #1.0
 gpl | gnu gpl | gnu (?:gpl|general public licen[cs]e)
 lgpl-3 | lgpl lesser lgplv3 | (?:gnu )?(?:lgplv3|(?:lgpl|lesser general public licen[cs]e) #3.0)(?: only| or later)?
 lgpl-2.1 | lgpl lesser | (?:gnu )?(?:lgpl|lesser general public licen[cs]e) #2.1(?: only| or later)?
@@ -53,17 +53,17 @@ mpl | mozilla | mozilla public licen[cs]e
 epl-2 | epl eclipse | (?:epl|eclipse public licen[cs]e) #2.0
 epl-1 | epl eclipse | (?:epl|eclipse public licen[cs]e) #1.0
 edl-1 | eclipse | eclipse distribution licen[cs]e #1.0
-cddl-1.1 | cddl | (?:cddl|common development and distribution licen[cs]e) #1.1
-cddl-1 | cddl | (?:cddl|common development and distribution licen[cs]e) #1.0
-cpl-1 | cpl | (?:cpl|common public licen[cs]e) #1.0
-eupl-1.2 | eupl | (?:eupl|european union public licen[cs]e) #1.2
-eupl-1.1 | eupl | (?:eupl|european union public licen[cs]e) #1.1
-osl-3 | osl | (?:osl|open software licen[cs]e) #3.0
-afl-3 | afl | (?:afl|academic free licen[cs]e) #3.0
+cddl-1.1 | cddl distribution | (?:cddl|common development and distribution licen[cs]e) #1.1
+cddl-1 | cddl distribution | (?:cddl|common development and distribution licen[cs]e) #1.0
+cpl-1 | cpl common | (?:cpl|common public licen[cs]e) #1.0
+eupl-1.2 | eupl european | (?:eupl|european union public licen[cs]e) #1.2
+eupl-1.1 | eupl european | (?:eupl|european union public licen[cs]e) #1.1
+osl-3 | osl software | (?:osl|open software licen[cs]e) #3.0
+afl-3 | afl academic | (?:afl|academic free licen[cs]e) #3.0
 artistic-2 | artistic | artistic(?: licen[cs]e)? #2.0
 artistic-1 | artistic | artistic(?: licen[cs]e)? #1.0
 bsl-1 | boost bsl | (?:bsl|boost software licen[cs]e) #1.0
-busl-1.1 | busl | (?:busl|business source licen[cs]e) #1.1
+busl-1.1 | busl business | (?:busl|business source licen[cs]e) #1.1
 zlib | zlib | zlib(?: libpng)? licen[cs]e
 unlicense | unlicense | (?:the )?unlicense
 wtfpl | wtfpl | wtfpl
@@ -75,15 +75,15 @@ openssl | openssl | openssl licen[cs]e
 ncsa | ncsa | (?:ncsa|university of illinois ncsa)(?: open source)? licen[cs]e
 ms-pl | microsoft | microsoft public licen[cs]e
 ms-rl | microsoft | microsoft reciprocal licen[cs]e
-ofl-1.1 | ofl sil | (?:sil )?(?:ofl|open font licen[cs]e) #1.1
-sspl-1 | sspl | (?:sspl|server side public licen[cs]e) #1.0
+ofl-1.1 | ofl font | (?:sil )?(?:ofl|open font licen[cs]e) #1.1
+sspl-1 | sspl server | (?:sspl|server side public licen[cs]e) #1.0
 elastic-2 | elastic | elastic licen[cs]e #2.0
 mulan-2 | mulan mulanpsl | (?:mulanpsl|mulan permissive software licen[cs]e) #2.0
-upl-1 | upl | (?:upl|universal permissive licen[cs]e) #1.0
+upl-1 | upl permissive | (?:upl|universal permissive licen[cs]e) #1.0
 odbl-1 | odbl odc | (?:odbl|odc open database licen[cs]e) #1.0
 odc-by-1 | odc | (?:odc by|odc attribution licen[cs]e) #1.0
 pddl-1 | pddl odc | (?:pddl|odc public domain dedication and licen[cs]e) #1.0
-cc0-1 | cc0 | (?:cc0|creative commons zero)(?: #1.0)?(?: universal)?
+cc0-1 | cc0 commons | (?:cc0|creative commons zero)(?: #1.0)?(?: universal)?
 cc-by-nc-nd | nc noncommercial | (?:cc by nc nd|creative commons attribution noncommercial noderiv(?:ative)?s)(?: #4.0| #3.0)?
 cc-by-nc-sa | nc noncommercial | (?:cc by nc sa|creative commons attribution noncommercial sharealike)(?: #4.0| #3.0)?
 cc-by-nc | nc noncommercial | (?:cc by nc|creative commons attribution noncommercial)(?: #4.0| #3.0)?

@@ -127,6 +127,28 @@ def test_license_phrases_and_rules(documents):
     assert len(license_scan.rules({})) > 200
 
 
+def spellings(name: str) -> set[str]:
+    """Every text that a licence name stands for, versions with and without the word."""
+    part = re.search(r"\(\?:([^()]*)\)(\??)|\[(\w+)\]|([\w ])\?|#", name)
+    if not part:
+        return {name.strip()}
+    group, optional, letters, letter = part.groups()
+    if group is not None:
+        choices = [*group.split("|"), *([""] if optional else [])]
+    else:
+        choices = letters or ([letter, ""] if letter else ["version ", ""])
+    return set().union(*(spellings(name[: part.start()] + c + name[part.end() :]) for c in choices))
+
+
+def test_every_license_name_is_found_alone(documents):
+    rules = [[part.strip() for part in line.split("|", 2)] for line in license_scan.LICENSES.strip().splitlines()]
+    names = [(label, text) for label, _, name in rules for text in sorted(spellings(name))]
+    assert {("cpl-1", "common public license 1.0"), ("cc0-1", "creative commons zero")} <= set(names)
+    found = license_scan.scan(documents([(i, text) for i, (_, text) in enumerate(names)]), {}).collect()
+    labels = {r.doc_id: {d.label for d in r.found} for r in found}
+    assert [(*name, labels[i]) for i, name in enumerate(names) if name[0] not in labels[i]] == []
+
+
 def test_token_counts_and_pieces_match_the_library(documents, vocabulary):
     from tokenizers import Tokenizer
 
