@@ -8,7 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staycast.llm import (
+    collocations,
+    hard_negatives,
     license_scan,
+    line_dedup,
     link_trust,
     lm_score,
     near_dup,
@@ -148,3 +151,24 @@ def score_texts_job(spark: SparkSession, source_dir: str) -> DataFrame:
     held_out = fold("doc_id") == 1
     training = docs.where(~held_out)
     return lm_score.text_scores(docs, training).withColumn("held_out", held_out)
+
+
+def drop_shared_lines_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many lines each document loses to others that hold them too, and a digest of the rest."""
+    left = line_dedup.drop_shared_lines(read_table(spark, source_dir, "documents"))
+    return left.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def hard_negatives_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows of other labels close behind the positives of every hundredth vector.
+
+    Every seventh vector first moves to the next of the ten labels.
+    """
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = read_table(spark, source_dir, "embeddings").withColumn("label", moved)
+    return hard_negatives.mine(vectors, F.col("vec_id") % 100 == 0)
+
+
+def collocations_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each language's phrases whose words belong together most."""
+    return collocations.collocations(read_table(spark, source_dir, "documents"))
