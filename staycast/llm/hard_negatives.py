@@ -126,7 +126,7 @@ class Index:
         if not (len(own) and rows.any()):
             return
         names = tile.ids[rows]
-        score = inner_products(vectors[own], tile.vectors[rows])
+        score = inner_products(vectors[own], tile.vectors[rows], rest[own, 0].max() * tile.rest[:, 0].max())
         score[ids[own, None] == names] = LOWEST
         for w in range(least.shape[1]):
             asks = np.flatnonzero(open_[own, w])

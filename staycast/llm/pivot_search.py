@@ -57,6 +57,7 @@ class Shard:
     def search(self, ids: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids and scores of each query's best ``k`` rows; a score of ``LOWEST`` fills up."""
         upper = self.bounds(queries)
+        most = np.sqrt(np.square(queries).sum(axis=1).max() * self.norm)
         order = np.argsort(-upper, axis=1)
         best = np.full((len(queries), k), LOWEST)
         named = np.full((len(queries), k), np.iinfo(np.int64).max)
@@ -69,7 +70,7 @@ class Shard:
                 break
             for x in np.unique(leaf):
                 rows, own = slice(self.heads[x], self.ends[x]), open_[leaf == x]
-                score = inner_products(queries[own], self.vectors[rows])
+                score = inner_products(queries[own], self.vectors[rows], most[x])
                 score[ids[own, None] == self.ids[rows]] = LOWEST
                 better = score.max(axis=1) >= best[own, -1]
                 own, score = own[better], score[better]

@@ -34,11 +34,11 @@ def whole_vector(column: str, scale: int = 256) -> Column:
     return F.when(finite, whole)
 
 
-def inner_products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Exact inner products of whole-number rows; those beyond 64 bits become the nearest such number."""
-    if not (a.size and b.size):
-        return np.zeros((len(a), len(b)), np.int64)
-    most = np.sqrt(np.square(a).sum(axis=1).max()) * np.sqrt(np.square(b).sum(axis=1).max())
+def inner_products(a: np.ndarray, b: np.ndarray, most: float) -> np.ndarray:
+    """Exact inner products of whole-number rows; those beyond 64 bits become the nearest such number.
+
+    ``most`` is at least the greatest norm in ``a`` times the greatest in ``b``.
+    """
     if most < 2.0**52:
         return (a @ b.T).astype(np.int64)
     if most < 2.0**62:

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import duckdb
 import numpy as np
 from pyspark.sql import functions as F
 
-from staycast.llm import link_trust, pivot_search
+from staycast.llm import hard_negatives, link_trust, pivot_search
 
 VECTORS = "vec_id long, embedding array<float>, score string"
 
@@ -35,6 +36,49 @@ def test_few_or_no_vectors(spark):
     assert pivot_search.nearest(two.limit(0), is_query).count() == 0
 
 
+def test_large_short_and_empty_vectors_take_part(spark):
+    big = [2.0**40 + 2**20, 3.0, -(2.0**30)]
+    vectors = {0: big, 1: big, 2: [2.0**40, 0.0, 0.0], 3: [], 4: [2.0**40], 5: [1e30, 0.0, 0.0], 6: [0.5, 0.25, 1.0], 50: [0.5]}
+    table = spark.createDataFrame([(i, v, "a") for i, v in vectors.items()], VECTORS)
+    found = pivot_search.nearest(table, F.col("vec_id") % 50 == 0).collect()
+    whole = {i: [int(np.float32(x)) * 256 if abs(x) > 4 else int(256 * x) for x in v] for i, v in vectors.items()}
+    expected = []
+    for q in (0, 50):
+        scores = {i: min(sum(a * b for a, b in zip(whole[q], v)), 2**63 - 1) for i, v in whole.items() if i != q}
+        best = sorted(scores, key=lambda i: (-scores[i], i))[:5]
+        expected += [(q, k + 1, i, scores[i]) for k, i in enumerate(best)]
+    assert sorted(map(tuple, found)) == expected
+
+
+def test_hard_negatives_match_sql(spark):
+    random = np.random.default_rng(6)
+    centres = random.normal(0, 0.2, (6, 12))
+    x = (centres[random.integers(0, 6, 1500)] + random.normal(0, 0.08, (1500, 12))).astype(np.float32)
+    x[::3] = x[0]  # a third of all rows tie
+    x[5::40] *= 2.0**22  # some exceed the exact range of plain products
+    rows = [(i, v.tolist(), int(random.integers(0, 10))) for i, v in enumerate(x)]
+    rows += [(2000, None, 1), (2100, x[3].tolist(), None), (2200, [None] * 12, 1), (2300, [float("inf")] * 12, 1)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")
+    moved = F.expr("if(vec_id % 7 = 0, (label + 1) % 10, label)")
+    found = hard_negatives.mine(table.withColumn("label", moved), F.col("vec_id") % 100 == 0).collect()
+    con = duckdb.connect()
+    con.register("embeddings", table.toArrow())
+    small = con.execute(hard_negatives.HARD_NEGATIVES_SQL.replace("list_inner_product(a.v, b.v)::BIGINT", EXACT)).fetchall()
+    assert len(found) > 100 and sorted(map(tuple, found)) == sorted(small)
+
+
+#: Inner products in whole numbers, since those of doubles are rounded.
+EXACT = "list_sum(list_transform(a.v, lambda x, i: x::BIGINT::HUGEINT * b.v[i]::BIGINT))::HUGEINT::BIGINT"
+
+
+def test_hard_negatives_of_few_or_no_rows(spark):
+    schema = "vec_id long, embedding array<float>, label int, row string"
+    rows = [(0, [1.0], 1, "r"), (0, [1.0], 1, "r"), (1, [0.5], 1, "r"), (2, [0.45], 2, "r"), (3, [0.1], 2, "r"), (4, [0.6], 2, "r")]
+    table = spark.createDataFrame(rows, schema)
+    assert [tuple(r) for r in hard_negatives.mine(table, F.col("vec_id") == 0).collect()] == [(0, 1, 1, 2, 32768, 29440)]
+    assert hard_negatives.mine(table.limit(0), F.col("vec_id") == 0).count() == 0
+
+
 RULES = {"com/": "allow", "a.com/en/": "block", "net/es/": "block"}
 
 
