@@ -17,6 +17,8 @@ from staycast.llm.shared import checkpoint
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _ADDRESS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 _LINK = r"""(?i)\bhref\s*=\s*["']?\s*((?:[a-z][a-z0-9+.-]*:)?//[^"'\s>]+)"""
+#: What a host passes on of its standing.
+DAMPING = 0.85
 #: Links of one host that a single task handles; a host with more has them dealt to several.
 LINKS_PER_TASK = 100_000
 
@@ -45,43 +47,25 @@ def fitting_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
 
 
 def host_links(pages: DataFrame) -> DataFrame:
-    """How often each host links to another: ``source``, ``target``, ``weight``.
+    """How often the pages of each host link to another: ``source``, ``target``, ``weight``.
 
     Takes ``host`` and ``html``. Links without a host of their own stay on their
-    host and are left out. A host and the domain above it belong together, so
-    they count as linked once in both directions.
+    host and are left out, as are those to the same host.
     """
     target = F.explode(F.regexp_extract_all("html", F.lit(_LINK), F.lit(1)))
-    linked = (
+    return (
         pages.select(F.col("host").alias("source"), target.alias("link"))
         .withColumn("target", host_of(F.regexp_replace("link", "^(?:[^/]*)//", "x://")))
-        .groupBy("source", "target")
-        .agg(F.count("*").cast("double").alias("weight"))
-    )
-    known = linked.select(F.explode(F.array("source", "target")).alias("host"))
-    known = known.unionByName(pages.select("host")).distinct()
-    labels = F.split("host", r"\.")
-    above = known.select("host", F.explode(F.sequence(F.lit(0), F.size(labels) - 2)).alias("cut"), labels.alias("labels"))
-    above = above.where("size(labels) > cut + 2 and cut >= 0").select(
-        F.expr("array_join(slice(labels, cut + 1, size(labels)), '.')").alias("lower"),
-        F.expr("array_join(slice(labels, cut + 2, size(labels)), '.')").alias("upper"),
-    )
-    both = F.explode(F.array(F.struct("lower", "upper"), F.struct(F.col("upper").alias("lower"), F.col("lower").alias("upper"))))
-    family = above.distinct().select(both.alias("x")).select(
-        F.col("x.lower").alias("source"), F.col("x.upper").alias("target"), F.lit(1.0).alias("weight")
-    )
-    return (
-        linked.unionByName(family)
         .where("source <> target and source <> '' and target <> ''")
         .groupBy("source", "target")
-        .agg(F.sum("weight").alias("weight"))
+        .agg(F.count("*").cast("double").alias("weight"))
     )
 
 
 def standing(
-    seeds: DataFrame, links: DataFrame, damping: float = 0.85, rounds: int = 20
+    seeds: DataFrame, links: DataFrame, damping: float = DAMPING, precision: float = 1e-6
 ) -> DataFrame:
-    """Trust and distrust of every host after ``rounds`` of propagation.
+    """Trust and distrust of every host, propagated until no round adds more than ``precision`` to any.
 
     ``seeds`` holds ``host``, ``trusted`` and ``blocked`` (weights, one row per
     host), ``links`` the columns of :func:`host_links`. Each round a host keeps
@@ -116,8 +100,9 @@ def standing(
         )
     )
     kept = start.select("kind", "host", ((1 - damping) * F.col("seed")).alias("score"), "parts")
-    now = kept
-    for step in range(1, rounds + 1):
+    now, step, change = kept, 0, 1.0
+    while change > precision:
+        before = now
         dealt = now.where("score > 0").select(
             "kind", "host", "score", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
         )
@@ -127,8 +112,12 @@ def standing(
         now = kept.unionByName(passed).groupBy("kind", "host").agg(
             F.sum("score").alias("score"), F.max("parts").alias("parts")
         )
-        if step % 5 == 0:
+        step += 1
+        if step % 5 == 0:  # scores only grow, so the greatest gain shows what is still to come
             now = checkpoint(now)
+            gain = F.col("score") - F.coalesce("old", F.lit(0.0))
+            old = before.select("kind", "host", F.col("score").alias("old"))
+            change = now.join(old, ["kind", "host"], "left").agg(F.max(gain)).first()[0] or 0.0
     of = {k: F.sum(F.when(F.col("kind") == k, F.col("score")).otherwise(0.0)).alias(k) for k in ("trust", "distrust")}
     return now.groupBy("host").agg(*of.values())
 
@@ -137,10 +126,11 @@ def judge(pages: DataFrame, rules: dict[str, str], threshold: float = 0.5) -> Da
     """Allow or block every page: ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``trust``, ``distrust``.
 
     ``rules`` maps addresses to ``allow`` or ``block``. A host's seeds are the
-    shares of its pages that rules allow and block. Without a fitting rule, a
+    shares of its own pages that rules allow and block. Without a fitting rule, a
     page is blocked if distrust makes up more than ``threshold`` of what reaches
-    its host, and allowed if nothing does. Null addresses have an empty host and
-    are allowed; repeated rows are judged one by one.
+    its host and is no mere trace: it must exceed what a host has by itself of whose
+    pages the share ``threshold`` is blocked. All other pages are allowed. Null
+    addresses have an empty host and are allowed; repeated rows are judged one by one.
     """
     host, path = host_of(F.col("url")), path_of(F.col("url"))
     judged = pages.select("page_id", host.alias("host"), path.alias("path"))
@@ -152,9 +142,10 @@ def judge(pages: DataFrame, rules: dict[str, str], threshold: float = 0.5) -> Da
         F.avg((F.coalesce("ruled", F.lit("")) == "block").cast("double")).alias("blocked"),
     )
     links = host_links(pages.select(host.alias("host"), "html"))
-    found = standing(seeds, links)
+    # Stored, so that adaptive execution can split the pages of one host in the join.
+    found = checkpoint(standing(seeds, links))
     weight = F.col("distrust") > threshold * (F.col("trust") + F.col("distrust"))
-    of_host = F.when(weight, F.lit("block")).otherwise(F.lit("allow"))
+    of_host = F.when(weight & (F.col("distrust") > threshold * (1 - DAMPING)), F.lit("block")).otherwise(F.lit("allow"))
     return judged.join(found, "host", "left").select(
         "page_id", "host", "path", "rule", F.coalesce("ruled", of_host).alias("verdict"), "trust", "distrust"
     )

@@ -106,3 +106,33 @@ def test_addresses_rules_and_standing(spark):
     assert found[7] == found[8] == ("", "", None, "allow")
     assert link_trust.judge(pages, RULES).count() == len(rows)
     assert link_trust.judge(pages.limit(0), RULES).count() == 0
+
+
+def test_one_bad_host_leaves_its_neighbours_allowed(spark):
+    rows = [(1, "http://bad.hosting.net/es/1", None), (2, "http://alice.hosting.net/", None), (3, "http://hosting.net/", None)]
+    rows += [(4, "http://a.co.uk/", "<a href='http://bad.hosting.net/'>"), (5, "http://b.co.uk/", None)]
+    rows += [(10 + i, "http://large.net/de", None) for i in range(9)] + [(20, "http://large.net/es/", None)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    blocked = {r.page_id for r in link_trust.judge(pages, RULES).collect() if r.verdict == "block"}
+    assert blocked == {1, 4, 20}
+
+
+def test_standing_matches_a_plain_pagerank(spark):
+    random = np.random.default_rng(2)
+    n = 30
+    weight = random.integers(0, 4, (n, n)) * (random.random((n, n)) < 0.2)
+    np.fill_diagonal(weight, 0)
+    weight[:, 0] = 1  # all hosts link to one
+    weight[0, 0] = 0
+    seed = random.random((2, n)) * (random.random((2, n)) < 0.3)
+    links = [(f"h{a}", f"h{b}", float(weight[a, b])) for a, b in zip(*weight.nonzero())]
+    seeds = [(f"h{i}", float(seed[0, i]), float(seed[1, i])) for i in range(n)]
+    found = link_trust.standing(
+        spark.createDataFrame(seeds, "host string, trusted double, blocked double"),
+        spark.createDataFrame(links, "source string, target string, weight double"),
+    )
+    found = {r.host: (r.trust, r.distrust) for r in found.collect()}
+    for kind, ways in enumerate((weight, weight.T)):
+        passed = ways / np.maximum(ways.sum(axis=1, keepdims=True), 1)
+        score = np.linalg.solve(np.eye(n) - 0.85 * passed.T, 0.15 * seed[kind])
+        assert np.allclose([found[f"h{i}"][kind] for i in range(n)], score, atol=1e-4)
