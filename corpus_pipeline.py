@@ -15,12 +15,17 @@ from staycast.llm.jobs import GOOD_ENOUGH, fold, is_contaminated, vocabulary_pat
 from staycast.sources.tables import fresh_dir, read_table
 
 
-def _numbered(docs: DataFrame) -> DataFrame:
-    """Give every row a number of its own, since ``doc_id`` may be null or repeated.
+def _numbered(spark: SparkSession, docs: DataFrame) -> tuple[DataFrame, str]:
+    """Store the rows with a number each, since ``doc_id`` may be null or repeated.
 
-    Rows read from files have the same numbers each time.
+    Also returns the number's column, whose name no other column has.
     """
-    return docs.withColumn("row", F.monotonically_increasing_id())
+    name, taken = "row", {column.lower() for column in docs.columns}
+    while name in taken:
+        name += "_"
+    folder = fresh_dir(spark, "numbered")
+    docs.withColumn(name, F.monotonically_increasing_id()).write.parquet(folder)
+    return spark.read.parquet(folder), name
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,19 +42,20 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near duplicates, and all without one."""
-    rows = _numbered(docs)
-    found = near_dup.near_duplicates(rows.select(F.col("row").alias("doc_id"), "text"))
-    return rows.join(found.where("kept").select(F.col("doc_id").alias("row")), "row", "left_semi").drop("row")
+    rows, number = _numbered(spark, docs)
+    found = near_dup.near_duplicates(rows.select(F.col(number).alias("doc_id"), "text"))
+    first = found.where("kept").select(F.col("doc_id").alias(number))
+    return rows.join(first, number, "left_semi").select(*docs.columns)
 
 
 def drop_test_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents of which less than a twentieth comes from benchmark items."""
-    rows = _numbered(docs)
+    rows, number = _numbered(spark, docs)
     found = phrase_index.contamination(
-        rows.select(F.col("row").alias("doc_id"), "text"), read_table(spark, sf_dir, "benchmark")
+        rows.select(F.col(number).alias("doc_id"), "text"), read_table(spark, sf_dir, "benchmark")
     )
-    dirty = found.where(is_contaminated()).select(F.col("doc_id").alias("row"))
-    return rows.join(dirty, "row", "left_anti").drop("row")
+    dirty = found.where(is_contaminated()).select(F.col("doc_id").alias(number))
+    return rows.join(dirty, number, "left_anti").select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
