@@ -214,10 +214,13 @@ def window_avg_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each reading with the mean temperature of all its hotel's readings.
 
     The mean is an aggregation joined back rather than a window over the
-    hotel, so a hotel with a large share of readings is combined map-side.
+    hotel, so a hotel with a large share of readings is combined map-side. The
+    means are stored first, so that adaptive execution can split that hotel in
+    the join too.
     """
+    ensure_checkpoint_dir(spark)
     weather = read_weather(spark, source_dir).select("id", "wthr_date", "avg_tmpr_c")
-    means = weather.groupBy("id").agg(F.avg("avg_tmpr_c").alias("hotel_mean"))
+    means = weather.groupBy("id").agg(F.avg("avg_tmpr_c").alias("hotel_mean")).checkpoint()
     return weather.join(means, "id")
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from staycast.functions.visits import visits_per_hotel_month
 from staycast.operators.dedup import greatest_per_key
-from staycast.plans import booked_stays, stay_reports, stay_weather, weather_reports
+from staycast.plans import booked_stays, guest_overlap, nearest_weather, stay_reports, stay_weather, weather_reports
 from staycast.plans.batch import (
     Layout,
     batch_run,
@@ -31,7 +31,9 @@ from staycast.sources.io import (
     export_parquet,
     point_table,
     replace_table,
+    spare_folder,
 )
+from staycast.sources import versions
 from staycast.sources.tables import (
     STAY_STATUS,
     STAYS,
@@ -145,13 +147,10 @@ def stay_date_quality_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def merge_delivery(spark: SparkSession, namespace: str, delivery: DataFrame, path: str) -> DataFrame:
     """Merge ``delivery`` into table ``namespace.stays`` by id and return the table.
 
-    The merged rows go to a new folder under ``path``; the table is pointed at it
-    once it is complete. A merge that stops leaves the table as it was.
+    A merge that stops leaves the table as it was.
     """
     merged = stay_reports.stays_upsert_latest(spark.table(f"`{namespace}`.`{STAYS}`"), delivery)
-    folder = f"{path.rstrip('/')}/{uuid.uuid4().hex}"
-    merged.write.parquet(folder)
-    return point_table(spark, namespace, STAYS, folder)
+    return replace_table(merged, namespace, STAYS, path)
 
 
 def stays_upsert_latest_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -159,7 +158,7 @@ def stays_upsert_latest_job(spark: SparkSession, source_dir: str) -> DataFrame:
     layout = new_layout(spark, "stays_upsert_latest")
     ingest_stays(spark, table_path(source_dir, STAYS), layout)
     return merge_delivery(
-        spark, layout.namespace, read_redelivery(spark, source_dir), layout.table("stays_merged")
+        spark, layout.namespace, read_redelivery(spark, source_dir), layout.table(STAYS)
     )
 
 
@@ -177,8 +176,8 @@ def take_delivery(
     clean, quarantined = stay_reports.stay_date_quality(delivery)
     replace_table(quarantined, layout.namespace, "stays_quarantine", layout.table("stays_quarantine"))
     current = spark.table(f"`{layout.namespace}`.`{STAYS}`")
-    folder = f"{layout.table('stays_merged')}/{uuid.uuid4().hex}"
-    stay_reports.stays_upsert_latest(current, clean).write.parquet(folder)
+    folder = spare_folder(spark, layout.namespace, [STAYS], layout.table(STAYS))
+    stay_reports.stays_upsert_latest(current, clean).write.mode("overwrite").parquet(folder)
     merged = spark.read.parquet(folder)
 
     month = ["hotel_id", "years", "months"]
@@ -211,10 +210,44 @@ def delivery_run_job(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def versioned_stays_run(
+    stays: DataFrame, delivery: DataFrame, namespace: str, path: str, keep: int = 3
+) -> DataFrame:
+    """Store the stays as a versioned table, merge a delivery into it, then take the merge back.
+
+    The table ends as it was before the delivery; the merged rows stay readable as the
+    version before. Returns what the merge changed: ``id``, ``change`` (``inserted`` or
+    ``updated``) and ``changed_columns``. All three versions must be kept for that.
+    """
+    if keep < 3:
+        raise ValueError("keep at least 3 versions")
+    spark = stays.sparkSession
+    ensure_namespace(spark, namespace)
+    first = versions.write_version(greatest_per_key(stays, "id", "date_time"), namespace, STAYS, path, keep)
+    before = versions.read_version(spark, namespace, STAYS, first)
+    newer = greatest_per_key(delivery.select(*stays.columns), "id", "date_time")
+    merged = before.join(newer, "id", "left_anti").select(*stays.columns).unionByName(newer)
+    second = versions.write_version(merged, namespace, STAYS, path, keep)
+    changes = versions.changed_rows(before, versions.read_version(spark, namespace, STAYS, second), "id")
+    versions.write_version(before, namespace, STAYS, path, keep)
+    return changes
+
+
+def versioned_stays_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    layout = new_layout(spark, "versioned_stays_run")
+    return versioned_stays_run(
+        read_stays(spark, source_dir), read_redelivery(spark, source_dir), layout.namespace, layout.table(STAYS)
+    )
+
+
 def visits_forecast_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return stay_reports.visits_forecast(read_stays(spark, source_dir))
 
 
+def also_visited_hotels_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return guest_overlap.also_visited_hotels(read_stays(spark, source_dir))
+
+
 # Reports over booked stays alone.
 
 
@@ -273,6 +306,10 @@ def stay_mean_temperature_job(spark: SparkSession, source_dir: str) -> DataFrame
     )
 
 
+def nearest_weather_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return nearest_weather.nearest_weather(read_stays(spark, source_dir), read_weather(spark, source_dir))
+
+
 def hotel_coverage_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return stay_weather.hotel_coverage(read_stays(spark, source_dir), read_weather(spark, source_dir))
 

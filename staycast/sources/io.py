@@ -2,13 +2,16 @@
 
 Catalog tables are created as external tables over folders the caller names,
 so a rerun can overwrite a folder left behind by an earlier process even when
-the catalog (for example Spark's in-memory one) has forgotten the table. An
-overwrite through ``saveAsTable`` drops and recreates the table, so the stored
-schema is replaced together with the rows.
+the catalog (for example Spark's in-memory one) has forgotten the table. A Parquet
+table that is replaced has two folders in turn: new rows are written to the one it
+does not use, and the table is pointed there once they are complete. A write that
+stops leaves the earlier rows readable, and no more than two folders ever exist.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 # Built-in Avro source: the short name when the spark-avro module registers it,
@@ -83,12 +86,19 @@ def replace_table(
     fmt: str = "parquet",
     compression: str | None = None,
 ) -> DataFrame:
-    """Store ``df`` as table ``namespace.name`` at ``path``, replacing rows and schema.
+    """Store ``df`` as table ``namespace.name`` under ``path``, replacing rows and schema.
 
-    The target must not be read by ``df`` itself. ``compression`` names the
-    file codec (Spark's default when ``None``). Returns the stored table.
+    A Parquet table keeps its earlier rows until the new ones are complete, so ``df``
+    may read it. Other formats are overwritten in place, and ``df`` must not read them.
+    ``compression`` names the file codec (Spark's default when ``None``). Returns the
+    stored table.
     """
     spark = df.sparkSession
+    if fmt == "parquet":
+        folder = spare_folder(spark, namespace, [name], path)
+        writer = df.write.mode("overwrite")
+        (writer.option("compression", compression) if compression else writer).parquet(folder)
+        return point_table(spark, namespace, name, folder)
     table = qualified(namespace, name)
     writer = _writer(df, "overwrite", fmt, path, compression)
     if fmt == "delta":
@@ -113,25 +123,45 @@ def create_table_if_absent(
     ``path`` without a table (left by a run that stopped) is overwritten, so a
     partial earlier write never survives. Returns the table.
     """
-    spark = df.sparkSession
-    table = qualified(namespace, name)
+    if df.sparkSession.catalog.tableExists(f"{namespace}.{name}"):
+        return df.sparkSession.table(qualified(namespace, name))
+    return replace_table(df, namespace, name, path, fmt, compression)
+
+
+def table_location(spark: SparkSession, namespace: str, name: str) -> str | None:
+    """The folder that a table reads; ``None`` without such a table."""
     if not spark.catalog.tableExists(f"{namespace}.{name}"):
-        _writer(df, "overwrite", fmt, path, compression).saveAsTable(table)
-    return spark.table(table)
+        return None
+    described = spark.sql(f"DESCRIBE TABLE EXTENDED {qualified(namespace, name)}")
+    return described.where("col_name = 'Location'").first().data_type
+
+
+def spare_folder(spark: SparkSession, namespace: str, names: Sequence[str], path: str) -> str:
+    """A numbered folder under ``path`` that none of the named tables reads.
+
+    The lowest free number is taken, so folders are used again and do not pile up.
+    What an earlier write left there may be overwritten.
+    """
+    used = {(table_location(spark, namespace, name) or "").rstrip("/").rsplit("/", 1)[-1] for name in names}
+    free = next(str(i) for i in range(len(used) + 1) if str(i) not in used)
+    return f"{path.rstrip('/')}/{free}"
 
 
 def point_table(spark: SparkSession, namespace: str, name: str, path: str) -> DataFrame:
-    """Make ``namespace.name`` read the finished Parquet folder ``path``.
+    """Make ``namespace.name`` read the finished Parquet folder ``path``, with its schema.
 
     Until then readers see the table's earlier rows, so a write to ``path`` that
-    stops halfway changes nothing. Returns the table.
+    stops halfway changes nothing. Only where the schema changes is the table's
+    catalog entry made anew. Returns the table.
     """
     table = qualified(namespace, name)
     if spark.catalog.tableExists(f"{namespace}.{name}"):
-        spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
-        spark.catalog.refreshTable(table)
-    else:
-        spark.catalog.createTable(f"{namespace}.{name}", path=path, source="parquet")
+        if spark.table(table).schema == spark.read.parquet(path).schema:
+            spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+            spark.catalog.refreshTable(table)
+            return spark.table(table)
+        spark.sql(f"DROP TABLE {table}")
+    spark.catalog.createTable(f"{namespace}.{name}", path=path, source="parquet")
     return spark.table(table)
 
 

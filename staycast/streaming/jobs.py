@@ -314,8 +314,6 @@ def stay_mean_temperature_stream(
     root = path.rstrip("/")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
         rows = stay_mean_temperature(batch, weather, longer_than)
         rows.write.mode("overwrite").parquet(f"{root}/batch={batch_id}")
 
