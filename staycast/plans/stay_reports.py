@@ -42,7 +42,12 @@ def busiest_per_month(stays: DataFrame, k: int = 10) -> DataFrame:
     Ties share a rank and leave a gap, so a month can keep more than ``k``
     hotels. Columns: ``visits, rankings, hotel_id, years, months``.
     """
-    ranked = rank_by_count(visits_per_hotel_month(stays), "visits", ("years", "months"), k)
+    return busiest_by_counts(visits_per_hotel_month(stays), k)
+
+
+def busiest_by_counts(visits: DataFrame, k: int = 10) -> DataFrame:
+    """The same ranking from each hotel's ``visits`` by month."""
+    ranked = rank_by_count(visits, "visits", ("years", "months"), k)
     return ranked.select("visits", "rankings", "hotel_id", "years", "months")
 
 

@@ -36,8 +36,13 @@ def top_monthly_range(weather: DataFrame, k: int = 10) -> DataFrame:
     number and NULL below every number; ties at the cut are broken by id, year
     and month ascending. Columns: ``id, month, year, max_temp_diff``.
     """
+    return widest_ranges(temperature_range(weather), k)
+
+
+def widest_ranges(ranges: DataFrame, k: int = 10) -> DataFrame:
+    """The same top ``k`` from each hotel-month's ``max_temp_diff``."""
     ranked = top_k_global(
-        temperature_range(weather),
+        ranges,
         F.desc_nulls_last("max_temp_diff"),
         k,
         tie_break=("id", "year", "month"),
