@@ -45,20 +45,18 @@ def fresh_weights(shares: np.ndarray) -> Weights:
 
 
 class Lanes:
-    """Documents laid out for reading side by side.
+    """Whole documents laid out for reading side by side.
 
-    With ``longest``, longer documents are cut and each part begins with an empty
-    state, so that no lane outlasts the others; this is for training only.
+    A document that is much longer than the others leaves most lanes empty, so there
+    are only as many lanes as keep the layout within a few times the documents' length.
     """
 
-    def __init__(self, ids: np.ndarray, bounds: np.ndarray, start: int, longest: int = 0):
+    def __init__(self, ids: np.ndarray, bounds: np.ndarray, start: int):
         before = np.concatenate([[start], ids[:-1]])
         before[bounds[:-1]] = start
-        if longest:
-            step = np.arange(len(ids)) - np.repeat(bounds[:-1], np.diff(bounds))
-            bounds = np.append(np.flatnonzero(step % longest == 0), len(ids))
         lengths = np.diff(bounds)
-        count = max(min(LANES, len(lengths)), 1)
+        worth = 4 * len(ids) // max(int(lengths.max(initial=0)), 1)
+        count = max(min(LANES, len(lengths), worth), 1)
         open_ = [(0, lane) for lane in range(count)]
         lane, first = np.zeros(len(lengths), np.int64), np.zeros(len(lengths), np.int64)
         for doc in np.argsort(-lengths, kind="stable").tolist():  # the longest to the emptiest lane

@@ -2,8 +2,9 @@
 
 Every licence has a name, written as a regular expression over lower-case words
 with one space between them, and key words of which a text must hold one before
-its rules are tried; every way to write the name holds one of them. Names are looked for in four forms, from a machine-readable
-tag to a mere mention. Where finds overlap, one that lies within another of the
+its rules are tried; every way to write the name holds one of them. Names are looked for
+in four forms, from a machine-readable tag to a mere mention. Typical passages show a
+licence whose text stands there without its name. Where finds overlap, one that lies within another of the
 same or a higher rank is dropped.
 """
 
@@ -23,14 +24,14 @@ from staycast.llm.text import ALNUM, batches, hash_phrase, split
 #: label | key words | name. "#1.1" stands for a version, with or without "version" or "v".
 LICENSES = """
 mit | mit expat | (?:mit|expat)(?: x11)? licen[cs]e
-mit-0 | mit | mit(?: no attribution| 0)(?: licen[cs]e)?
+mit-0 | mit | (?:mit no attribution|mit 0 licen[cs]e)
 apache-2 | apache | apache(?: software)?(?: licen[cs]e)? #2.0
 apache-1.1 | apache | apache(?: software)?(?: licen[cs]e)? #1.1
 apache-1 | apache | apache(?: software)?(?: licen[cs]e)? #1.0
 apache | apache | apache(?: software)? licen[cs]e
 bsd-4-clause | bsd | (?:bsd 4 clause|4 clause bsd|original bsd|four clause bsd)(?: licen[cs]e)?
 bsd-3-clause | bsd | (?:bsd 3 clause|3 clause bsd|new bsd|modified bsd|revised bsd|three clause bsd)(?: licen[cs]e)?
-bsd-2-clause | bsd freebsd | (?:bsd 2 clause|2 clause bsd|simplified bsd|freebsd|two clause bsd)(?: licen[cs]e)?
+bsd-2-clause | bsd freebsd | (?:bsd 2 clause|2 clause bsd|simplified bsd|freebsd licen[cs]e|two clause bsd)
 0bsd | 0bsd bsd | (?:0bsd|zero clause bsd|bsd zero clause)(?: licen[cs]e)?
 bsd | bsd | bsd(?: style)? licen[cs]e
 isc | isc | isc licen[cs]e
@@ -91,12 +92,35 @@ cc-by-nd | cc creative | (?:cc by nd|creative commons attribution noderiv(?:ativ
 cc-by-sa | cc creative | (?:cc by sa|creative commons attribution share ?alike)(?: #4.0| #3.0)?
 cc-by | cc creative | (?:cc by|creative commons attribution)(?: #4.0| #3.0)?
 cc | creative | creative commons licen[cs]e
-rail | rail openrail | (?:open ?)?rail(?: m)? licen[cs]e
+rail | rail openrail | open ?rail(?: m)? licen[cs]e
 public-domain | domain | (?:dedicated to|released into|in) the public domain
 all-rights-reserved | reserved | all rights reserved
 proprietary | proprietary | proprietary (?:and confidential|licen[cs]e)
 """
 
+#: label | key words | a passage of the licence's own text.
+PASSAGES = """
+mit | substantial | the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software
+mit | obtaining | permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files
+bsd | redistribution | redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met
+bsd-3-clause | endorse | nor the names of (?:its|his|their) contributors may be used to endorse or promote products derived from this software
+bsd-4-clause | advertising | all advertising materials mentioning features or use of this software must display the following acknowledge?ment
+isc | fee | permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted
+apache-2 | agreed | unless required by applicable law or agreed to in writing software distributed under the license is distributed on an as is basis
+gpl | hope | this program is distributed in the hope that it will be useful but without any warranty
+lgpl | hope | this library is distributed in the hope that it will be useful but without any warranty
+zlib | misrepresented | the origin of this software must not be misrepresented you must not claim that you wrote the original software
+bsl-1 | organization | free of charge to any person or organization obtaining a copy of the software and accompanying documentation covered by this license
+unlicense | unencumbered | this is free and unencumbered software released into the public domain
+wtfpl | verbatim | copy and distribute verbatim or modified copies of this license document and changing it is allowed as long as the name is changed
+postgresql | agreement | for any purpose without fee and without a written agreement is hereby granted
+ofl-1.1 | font | permission is hereby granted free of charge to any person obtaining a copy of the font software
+artistic-2 | standard | you are permitted to use the standard version and create and use modified versions for any purpose without restriction
+cc0-1 | deed | the person who associated a work with this deed has dedicated the work to the public domain
+cc | redistribute | you are free to share copy and redistribute the material in any medium or format
+"""
+PASSAGE_SCORE = 0.95
+
 #: From the highest rank: confidence and how the name stands in a text.
 FORMS = {
     "tag": (1.0, r"spdx licen[cs]e identifier {}"),
@@ -134,8 +158,15 @@ def _version(found: re.Match[str]) -> str:
     return f"(?:version |v ?)?{major}{least}"
 
 
+def _table(lines: str) -> list[list[str]]:
+    return [[part.strip() for part in line.split("|", 2)] for line in lines.strip().splitlines()]
+
+
 def rules(phrases: dict[str, str]) -> list[Rule]:
-    """All rules by rank: the given phrases, then every licence name in each form."""
+    """All rules: the given phrases, the licences' passages, then every licence name in each form.
+
+    In a tag a licence may also go by its label, such as ``mit``.
+    """
 
     def keys(words: str) -> frozenset[int]:
         return frozenset(hash_phrase(words.split()).tolist())
@@ -144,10 +175,13 @@ def rules(phrases: dict[str, str]) -> list[Rule]:
         Rule(label, "phrase", 1.0, keys(max(text.split(), key=len)), _bounded(re.escape(text).replace(r"\ ", " ")))
         for text, label in phrases.items()
     ]
-    table = [[part.strip() for part in line.split("|", 2)] for line in LICENSES.strip().splitlines()]
+    for label, words, text in _table(PASSAGES):
+        made.append(Rule(label, "passage", PASSAGE_SCORE, keys(words), _bounded(text)))
+    table = _table(LICENSES)
     for form, (score, frame) in FORMS.items():
         for label, words, name in table:
-            pattern = frame.replace("{}", f"(?:{_VERSION.sub(_version, name)})")
+            own = "|" + re.sub("[-.]", " ", label) if form == "tag" else ""
+            pattern = frame.replace("{}", f"(?:{_VERSION.sub(_version, name)}{own})")
             made.append(Rule(label, form, score, keys(words), _bounded(pattern)))
     return made
 

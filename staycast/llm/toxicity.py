@@ -218,7 +218,9 @@ def fit(
                     ["doc_id", "features", "y"],
                 )
 
-    rows = text.mapInArrow(encode, "doc_id long, features binary, y binary").toArrow()
+    # An id on many rows gives one, so that no more rows than labels reach the driver.
+    coded = text.mapInArrow(encode, "doc_id long, features binary, y binary")
+    rows = coded.groupBy("doc_id").agg(F.min(F.struct("features", "y")).alias("row")).select("doc_id", "row.*").toArrow()
     rows = rows.sort_by([("doc_id", "ascending"), ("features", "ascending")])
     found = rows["features"].to_pylist()
     spark = docs.sparkSession

@@ -127,6 +127,19 @@ def test_license_phrases_and_rules(documents):
     assert len(license_scan.rules({})) > 200
 
 
+def test_licenses_without_their_name_and_plain_sentences(documents):
+    texts = [
+        (1, "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\")"),
+        (2, "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"),
+        (3, "SPDX-License-Identifier: MIT"),
+        (4, "SPDX-License-Identifier: MIT-0"),
+        (5, "Das Spiel endete mit 0 Punkten."),
+        (6, "The operator lost its rail licence and runs FreeBSD on its servers."),
+    ]
+    found = license_scan.scan(documents(texts), {}).collect()
+    assert {r.doc_id: {d.label for d in r.found} for r in found} == {1: {"mit"}, 2: {"bsd"}, 3: {"mit"}, 4: {"mit-0"}, 5: set(), 6: set()}
+
+
 def spellings(name: str) -> set[str]:
     """Every text that a licence name stands for, versions with and without the word."""
     part = re.search(r"\(\?:([^()]*)\)(\??)|\[(\w+)\]|([\w ])\?|#", name)
