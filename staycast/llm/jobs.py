@@ -150,7 +150,8 @@ def score_texts_job(spark: SparkSession, source_dir: str) -> DataFrame:
     docs = read_table(spark, source_dir, "documents")
     held_out = fold("doc_id") == 1
     training = docs.where(~held_out)
-    return lm_score.text_scores(docs, training).withColumn("held_out", held_out)
+    scored = lm_score.text_scores(docs, training)
+    return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
 
 
 def drop_shared_lines_job(spark: SparkSession, source_dir: str) -> DataFrame:

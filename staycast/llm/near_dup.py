@@ -273,7 +273,8 @@ def crowded_pairs(docs: DataFrame, crowd: DataFrame, percent: int, width: int =
         .select("shingle", "doc_id", "component", "n", "nth")
     )
     main = checkpoint(rare.groupBy("shingle").agg(F.mode("component").alias("main")))
-    other = rare.join(main, "shingle").where("component <> main").drop("main")
+    # Stored, so that adaptive execution can split a frequent shingle in the join below.
+    other = checkpoint(rare.join(main, "shingle").where("component <> main").drop("main"))
     a, b = other.alias("a"), rare.alias("b")
     shared = F.ceil(least * F.expr("a.n + b.n") / (100 + least))  # what two such sets have in common
     return (
@@ -295,12 +296,13 @@ def near_duplicates(docs: DataFrame, percent: int = 85, width: int = 5) -> DataF
     ASCII white space, A-Z lower-cased); a shorter text is one run. Returns
     ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id in its group)
     and ``kept`` (whether that is its own). Null and empty texts have no
-    shingles and stay alone. Rows that repeat a ``doc_id`` appear once each.
+    shingles and stay alone. Rows that repeat a ``doc_id`` appear once each. Rows
+    without an id are compared with nothing and kept, their ``component_id`` is null.
     """
     signed = checkpoint(signatures(docs, width))
     same = ["n_shingles", "sum", "fold"]
     classes = checkpoint(
-        signed.where("n_shingles > 0")
+        signed.where("n_shingles > 0 and doc_id is not null")
         .groupBy(*same)
         .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n"), F.first("signature").alias("signature"))
     )
@@ -317,12 +319,12 @@ def near_duplicates(docs: DataFrame, percent: int = 85, width: int = 5) -> DataF
     if not missed.isEmpty():
         groups = connected_components(links.unionByName(missed))
     copies = checkpoint(classes.where("n > 1").select(*same, F.col("doc_id").alias("first_copy")))
-    of_class = F.coalesce("first_copy", "doc_id")
+    of_class = F.when(F.col("doc_id").isNotNull(), F.coalesce("first_copy", "doc_id"))
     return (
         signed.select("doc_id", *same)
         .join(copies, same, "left")
         .select("doc_id", "n_shingles", of_class.alias("node"))
         .join(groups, "node", "left")
         .select("doc_id", "n_shingles", F.coalesce("component", "node").alias("component_id"))
-        .withColumn("kept", F.col("doc_id") == F.col("component_id"))
+        .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
     )

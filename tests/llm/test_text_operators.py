@@ -60,6 +60,12 @@ def test_near_duplicates_match_all_pairs(documents):
         assert row.kept == (row.doc_id == row.component_id)
 
 
+def test_rows_without_an_id_are_kept_apart(documents):
+    texts = [(None, prose(1, 50)), (None, prose(1, 50)), (5, prose(1, 50)), (7, prose(1, 50))]
+    found = [tuple(r) for r in near_dup.near_duplicates(documents(texts)).select("doc_id", "component_id", "kept").collect()]
+    assert sorted(found, key=str) == [(5, 5, True), (7, 5, False), (None, None, True), (None, None, True)]
+
+
 def test_copies_with_own_passages_join_their_base_text(documents):
     base = prose(70, 340, 10_000)
     texts = [(0, base)]
