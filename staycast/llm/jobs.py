@@ -62,9 +62,12 @@ def pack_documents_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def find_test_items_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """How far each document consists of passages of the benchmark's items."""
+    """How far each document consists of passages of the benchmark's items.
+
+    ``n_near_items`` also counts items whose passages occur with words moved by a place.
+    """
     found = phrase_index.contamination(
-        read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "benchmark")
+        read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "benchmark"), slack=1
     )
     return found.select(
         "doc_id",
@@ -73,6 +76,7 @@ def find_test_items_job(spark: SparkSession, source_dir: str) -> DataFrame:
         F.size("item_ids").cast("long").alias("n_items"),
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         is_contaminated().alias("contaminated"),
+        F.size("near_ids").cast("long").alias("n_near_items"),
     )
 
 

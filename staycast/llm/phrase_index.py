@@ -22,6 +22,7 @@ from staycast.llm.shared import checkpoint
 from staycast.llm.text import ALNUM, batches, split
 
 INDEX = "segment long, doc_ids array<long>, ends array<long>, terms binary, counts binary, places binary"
+BLOCKS = "n long, words binary, starts binary, lengths binary, items binary"
 MATCHES = "row long, item_id long, start long, stop long"
 
 
@@ -38,51 +39,65 @@ def phrase_blocks(items: DataFrame, width: int = 13, most: int = 200_000) -> Ite
     """All runs of ``width`` words of the items, in blocks of about ``most`` words.
 
     An item of fewer words is one phrase; one without words or without an id has
-    none. Only one block at a time is held, so any number of items can be used.
+    none. Spark cuts the items into phrases, long items into several blocks, and
+    stores them; small blocks are joined. The driver holds one block at a time
+    and never an item's text.
     """
-    ids, texts, size = [], [], 0
-
-    def block() -> Phrases:
-        hashes, bounds = split(pa.array(texts, pa.string()), ALNUM)
-        n = np.diff(bounds)
-        counts = np.where(n > width, n - width + 1, np.minimum(n, 1))
-        item = np.repeat(np.arange(len(n)), counts)
-        first = np.arange(len(item)) - np.repeat(np.cumsum(counts) - counts, counts)
-        return Phrases(
-            hashes, bounds[item] + first, np.minimum(n, width)[item], np.array(ids, np.int64)[item]
+
+    def cut(data: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in data:
+            for part in batches(whole, most=4 * most):
+                hashes, bounds = split(part.column("text"), ALNUM)
+                n = np.diff(bounds)
+                counts = np.where(n > width, n - width + 1, np.minimum(n, 1))
+                item = np.repeat(np.arange(len(n)), counts)
+                starts = bounds[item] + np.arange(len(item)) - np.repeat(np.cumsum(counts) - counts, counts)
+                lengths, ids = np.minimum(n, width)[item], part.column("item_id").to_numpy()[item]
+                for at in range(0, len(starts), most):
+                    own = slice(at, at + most)
+                    first, stop = starts[at], starts[own][-1] + lengths[own][-1]
+                    columns = [hashes[first:stop], starts[own] - first, lengths[own], ids[own]]
+                    row = [pa.array([stop - first]), *(pa.array([x.tobytes()], pa.binary()) for x in columns)]
+                    yield pa.RecordBatch.from_arrays(row, ["n", "words", "starts", "lengths", "items"])
+
+    named = items.where("item_id is not null").select(F.col("item_id").cast("long"), "text")
+    stored = named.mapInArrow(cut, BLOCKS).withColumn("block", F.monotonically_increasing_id())
+    stored = checkpoint(stored)
+
+    def load(first: int, last: int) -> Phrases:
+        rows = stored.where(F.col("block").between(first, last)).toArrow()
+        words, starts, lengths, ids = (
+            [np.frombuffer(x, kind) for x in rows[c].to_pylist()]
+            for c, kind in (("words", np.uint64), ("starts", np.int64), ("lengths", np.int64), ("items", np.int64))
         )
+        before = np.cumsum([0, *map(len, words)])
+        starts = [own + shift for own, shift in zip(starts, before)]
+        return Phrases(*(np.concatenate(x) for x in (words, starts, lengths, ids)))
 
-    for row in items.where("item_id is not null").select("item_id", "text").toLocalIterator():
-        ids.append(row.item_id)
-        texts.append(row.text)
-        size += len(row.text or "") // 4
-        if size >= most:
-            yield block()
-            ids, texts, size = [], [], 0
-    if ids:
-        yield block()
+    first, size = None, 0
+    for row in stored.select("block", "n").orderBy("block").collect():
+        if first is not None and size + row.n > most:
+            yield load(first, last)
+            first, size = None, 0
+        first, last, size = row.block if first is None else first, row.block, size + row.n
+    if first is not None:
+        yield load(first, last)
 
 
-def build_index(docs: DataFrame, terms: np.ndarray | None = None) -> DataFrame:
-    """Index every word of every whole text, or only the given term hashes.
+def build_index(docs: DataFrame) -> DataFrame:
+    """Index every word of every whole text.
 
     Words are runs of letters and digits, A-Z lower-cased. Takes ``doc_id`` and
     ``text``; a null text has no words but is listed. Repeated rows are indexed
     as rows of their own.
     """
-    wanted = None if terms is None else docs.sparkSession.sparkContext.broadcast(np.unique(terms))
 
     def index(data: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         segment = TaskContext.get().partitionId() << 20
         for whole in data:
             for part in batches(whole, most=4 << 20):
                 words, bounds = split(part.column("text"), ALNUM)
-                place = np.arange(len(words), dtype=np.int64)
-                if wanted is not None:
-                    known = np.searchsorted(wanted.value, words)
-                    known[known == len(wanted.value)] = 0
-                    place = np.flatnonzero(wanted.value[known] == words) if len(wanted.value) else place[:0]
-                order = place[np.argsort(words[place], kind="stable")]
+                order = np.argsort(words, kind="stable")
                 found, counts = np.unique(words[order], return_counts=True)
                 row = {
                     "segment": [segment],
@@ -121,16 +136,17 @@ def rows_of(index: DataFrame) -> DataFrame:
 
 
 def lookup(
-    phrases: Phrases, terms: np.ndarray, counts: np.ndarray, places: np.ndarray, slack: int = 0
-) -> tuple[np.ndarray, np.ndarray]:
-    """Which phrases stand in a segment, and where each occurrence begins.
-
-    With ``slack``, every word but the rarest may stand up to that many words
-    away from its own place.
+    phrases: Phrases, terms: np.ndarray, counts: np.ndarray, places: np.ndarray, ends: np.ndarray,
+    slack: int = 0, most: int = 1 << 19,
+) -> Iterator[tuple[np.ndarray, ...]]:
+    """Where phrases stand in a segment: which phrase, in which document, and its first and last word.
+
+    With ``slack``, every word may stand up to that many words away from its own
+    place. All words of an occurrence are in one document. Places of the rarest
+    terms are followed up in portions of about ``most``.
     """
-    nothing = np.zeros(0, np.int64), np.zeros(0, np.int64)
     if not len(terms) or not len(phrases.starts):
-        return nothing
+        return
     at = np.searchsorted(terms, phrases.words)
     at[at == len(terms)] = 0
     count = np.where(terms[at] == phrases.words, counts[at], 0).astype(np.int64)
@@ -138,26 +154,33 @@ def lookup(
     steps = np.minimum(np.arange(width), phrases.lengths[:, None] - 1)  # short ones repeat their end
     spot = phrases.starts[:, None] + steps
     some = np.flatnonzero((count[spot] > 0).all(axis=1))
-    if not len(some):
-        return nothing
     steps, spot = steps[some], spot[some]
     by_rarity = np.argsort(count[spot], axis=1, kind="stable")
     steps, spot = np.take_along_axis(steps, by_rarity, 1), np.take_along_axis(spot, by_rarity, 1)
-    first = np.cumsum(counts) - counts
+    heads, begins = np.cumsum(counts) - counts, np.concatenate([[0], ends[:-1]])
     keys = (np.repeat(np.arange(len(terms), dtype=np.int64), counts) << 32) | places
     n = count[spot[:, 0]]
-    which = np.repeat(np.arange(len(some)), n)
-    nth = np.arange(len(which)) - np.repeat(np.cumsum(n) - n, n)
-    begin = places[first[at[spot[which, 0]]] + nth].astype(np.int64) - steps[which, 0]
-    for j in range(1, width):
-        target = begin + steps[which, j]
-        term = at[spot[which, j]].astype(np.int64) << 32
-        near = np.searchsorted(keys, term + np.maximum(target - slack, 0))
-        fits = keys[np.minimum(near, len(keys) - 1)]
-        keep = (near < len(keys)) & (fits >= term) & (fits <= term + target + slack) & (target >= -slack)
-        which, begin = which[keep], begin[keep]
-    keep = begin >= 0
-    return some[which[keep]], begin[keep]
+    portions = np.flatnonzero(np.diff(np.cumsum(n) // most)) + 1
+    for own in np.split(np.arange(len(some)), portions):
+        which = np.repeat(own, n[own])
+        nth = np.arange(len(which)) - np.repeat(np.cumsum(n[own]) - n[own], n[own])
+        rarest = places[heads[at[spot[which, 0]]] + nth].astype(np.int64)
+        doc = np.searchsorted(ends, rarest, "right")
+        begin, first, last = rarest - steps[which, 0], rarest, rarest
+        if slack:  # the rarest word may itself stand away from its place
+            shifts = np.arange(-slack, slack + 1)
+            begin = (begin[:, None] + shifts).ravel()
+            which, doc = np.repeat(which, len(shifts)), np.repeat(doc, len(shifts))
+            first, last = ends[doc], begins[doc]
+        for j in range(0 if slack else 1, width):
+            target = begin + steps[which, j]
+            term = at[spot[which, j]].astype(np.int64) << 32
+            near = np.searchsorted(keys, term + np.maximum(target - slack, begins[doc]))
+            place = keys[np.minimum(near, len(keys) - 1)] - term
+            keep = (near < len(keys)) & (place <= np.minimum(target + slack, ends[doc] - 1))
+            which, doc, begin, place = which[keep], doc[keep], begin[keep], place[keep]
+            first, last = np.minimum(first[keep], place), np.maximum(last[keep], place)
+        yield some[which], doc, first, last
 
 
 def find(index: DataFrame, phrases: Phrases, slack: int = 0) -> DataFrame:
@@ -165,7 +188,8 @@ def find(index: DataFrame, phrases: Phrases, slack: int = 0) -> DataFrame:
 
     Returns ``row``, ``item_id`` and the words from ``start`` up to ``stop``;
     overlapping occurrences of one item are one stretch. Occurrences never
-    cross from one document into the next.
+    cross from one document into the next. With ``slack``, words may stand that
+    far from their place in the phrase.
     """
     shared = index.sparkSession.sparkContext.broadcast(tuple(phrases))
 
@@ -176,24 +200,26 @@ def find(index: DataFrame, phrases: Phrases, slack: int = 0) -> DataFrame:
                 terms = np.frombuffer(row["terms"], np.uint64)
                 counts = np.frombuffer(row["counts"], np.int32)
                 places = np.frombuffer(row["places"], np.int32)
-                which, begin = lookup(wanted, terms, counts, places, slack)
                 ends = np.array(row["ends"], np.int64)
-                doc = np.searchsorted(ends, begin, "right")
-                stop = begin + wanted.lengths[which]
-                inside = (doc < len(ends)) & (stop <= ends[np.minimum(doc, len(ends) - 1)])
-                item, doc, begin, stop = (x[inside] for x in (wanted.items[which], doc, begin, stop))
-                if not len(doc):
+                found = list(lookup(wanted, terms, counts, places, ends, slack))
+                if not sum(len(x[0]) for x in found):
                     continue
-                order = np.lexsort((begin, item, doc))
-                item, doc, begin, stop = (x[order] for x in (item, doc, begin, stop))
-                fresh = np.ones(len(doc), bool)
-                fresh[1:] = (doc[1:] != doc[:-1]) | (item[1:] != item[:-1]) | (begin[1:] > stop[:-1])
-                heads = np.flatnonzero(fresh)
+                which, doc, start, stop = (np.concatenate(x) for x in zip(*found))
+                item, stop = wanted.items[which], stop + 1
+                order = np.lexsort((start, item, doc))
+                item, doc, start, stop = (x[order] for x in (item, doc, start, stop))
+                head = np.ones(len(doc), bool)
+                head[1:] = (doc[1:] != doc[:-1]) | (item[1:] != item[:-1])
+                # The furthest end so far within the document and item decides where a stretch begins.
+                group = np.cumsum(head) * (int(ends[-1]) + 1)
+                reach = np.maximum.accumulate(group + stop) - group
+                head[1:] |= start[1:] > reach[:-1]
+                heads = np.flatnonzero(head)
                 base = np.concatenate([[0], ends])[doc[heads]]
                 columns = [
                     pa.array((row["segment"] << 24) + doc[heads]),
                     pa.array(item[heads]),
-                    pa.array(begin[heads] - base),
+                    pa.array(start[heads] - base),
                     pa.array(np.maximum.reduceat(stop, heads) - base),
                 ]
                 yield pa.RecordBatch.from_arrays(columns, ["row", "item_id", "start", "stop"])
@@ -201,48 +227,45 @@ def find(index: DataFrame, phrases: Phrases, slack: int = 0) -> DataFrame:
     return index.select("segment", "ends", "terms", "counts", "places").mapInArrow(search, MATCHES)
 
 
-def contamination(docs: DataFrame, items: DataFrame, width: int = 13) -> DataFrame:
+def contamination(docs: DataFrame, items: DataFrame, width: int = 13, slack: int | None = None) -> DataFrame:
     """How much of each document consists of runs of ``width`` words of test items.
 
     Returns per row of ``docs``: ``doc_id``, ``n_words``, ``n_hit`` (words inside
-    any occurrence) and ``item_ids`` (of the items found, sorted as text). A null
-    or empty text has no words. Items in any number are taken in blocks; without
-    items or occurrences ``n_hit`` is 0 and ``item_ids`` is empty.
+    any occurrence) and ``item_ids`` (of the items found, sorted as text). With
+    ``slack``, ``near_ids`` lists those of which a run occurs with every word at
+    most so many words from its place, exact ones included. A null or empty text
+    has no words. Documents are indexed once; items in any number are searched
+    in blocks. Without items or occurrences ``n_hit`` is 0 and the lists are empty.
     """
-    rows, found = None, []
+    index = checkpoint(build_index(docs))
+    nothing = docs.sparkSession.createDataFrame([], MATCHES)
+    exact, near = [nothing], [nothing]
     for phrases in phrase_blocks(items, width):
-        index = checkpoint(build_index(docs, phrases.words))
-        rows = rows or index
-        found.append(checkpoint(find(index, phrases)))
-    if rows is None:
-        rows = checkpoint(build_index(docs, np.zeros(0, np.uint64)))
-    if not found:
-        nothing = F.array().cast("array<string>")
-        return rows_of(rows).select(
-            "doc_id", "n_words", F.lit(0).cast("long").alias("n_hit"), nothing.alias("item_ids")
-        )
-    # Blocks of items read the same documents in the same order, so a row keeps its number.
-    stretches = reduce(DataFrame.unionByName, found)
+        exact.append(checkpoint(find(index, phrases)))
+        if slack is not None:
+            near.append(checkpoint(find(index, phrases, slack)))
+    stretches = reduce(DataFrame.unionByName, exact)
     before = Window.partitionBy("row").orderBy("start", "stop").rowsBetween(
         Window.unboundedPreceding, -1
     )
     covered = F.max("stop").over(before)
     fresh = F.greatest(F.lit(0), F.col("stop") - F.greatest("start", F.coalesce(covered, F.lit(0))))
+    items_found = F.array_sort(F.collect_set(F.col("item_id").cast("string")))
     hits = (
         stretches.withColumn("fresh", fresh)
         .groupBy("row")
-        .agg(
-            F.sum("fresh").alias("n_hit"),
-            F.array_sort(F.collect_set(F.col("item_id").cast("string"))).alias("item_ids"),
-        )
-    )
-    return (
-        rows_of(rows)
-        .join(hits, "row", "left")
-        .select(
-            "doc_id",
-            "n_words",
-            F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
-            F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"),
-        )
+        .agg(F.sum("fresh").alias("n_hit"), items_found.alias("item_ids"))
     )
+    none = F.array().cast("array<string>")
+    found = rows_of(index).join(hits, "row", "left")
+    columns = [
+        "doc_id",
+        "n_words",
+        F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
+        F.coalesce("item_ids", none).alias("item_ids"),
+    ]
+    if slack is not None:
+        nearby = reduce(DataFrame.unionByName, near).groupBy("row").agg(items_found.alias("near_ids"))
+        found = found.join(nearby, "row", "left")
+        columns.append(F.coalesce("near_ids", none).alias("near_ids"))
+    return found.select(*columns)

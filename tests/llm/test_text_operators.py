@@ -114,6 +114,48 @@ def test_phrases_with_slack_are_found_nearby(documents):
     assert phrase_index.find(index, phrases, slack=1).count() == 1
 
 
+def test_moved_words_match_a_plain_search(documents, spark):
+    pick, items = random.Random(3), {i: prose(70 + i, 30, 40) for i in range(4)}
+    texts = []
+    for i in range(60):
+        words = items[i % 4].split()[: pick.randrange(3, 30)]
+        for _ in range(pick.randrange(4)):  # words that were put in, or swapped with the next
+            at = pick.randrange(len(words) - 1)
+            words[at : at + 2] = pick.choice([[words[at], "new", words[at + 1]], [words[at + 1], words[at]]])
+        texts.append((i, " ".join(words)))
+    table = spark.createDataFrame(list(items.items()), "item_id long, text string")
+    found = phrase_index.contamination(documents(texts), table, width=6, slack=1).collect()
+
+    def near(phrase: list[str], words: list[str]) -> bool:
+        return any(
+            all(w in words[max(at + j - 1, 0) : max(at + j + 2, 0)] for j, w in enumerate(phrase))
+            for at in range(-1, len(words))
+        )
+
+    expected = {}
+    for i, text in texts:
+        runs = {item: [own.split()[k : k + 6] for k in range(25)] for item, own in items.items()}
+        expected[i] = [str(item) for item, own in runs.items() if any(near(p, text.split()) for p in own)]
+    assert {r.doc_id: r.near_ids for r in found} == expected
+    assert all(set(r.item_ids) <= set(r.near_ids) for r in found)
+    assert sum(r.item_ids != r.near_ids for r in found) > 5
+
+
+def test_phrases_are_cut_into_blocks(spark):
+    items = {i: prose(i, n) for i, n in enumerate([0, 3, 13, 14, 400, 20, 1, 60])}
+    table = spark.createDataFrame([*items.items(), (None, "no id")], "item_id long, text string").repartition(3)
+    blocks = list(phrase_index.phrase_blocks(table, most=50))
+    assert len(blocks) > 8 and max(len(b.words) for b in blocks) <= 50 + 12
+    found = sorted(
+        (int(i), b.words[a : a + n].tolist()) for b in blocks for a, n, i in zip(b.starts, b.lengths, b.items)
+    )
+    expected = []
+    for i, text in items.items():
+        words = phrase_index.split(phrase_index.pa.array([text]), phrase_index.ALNUM).hashes.tolist()
+        expected += [(i, words[k : k + 13]) for k in range(max(len(words) - 12, min(len(words), 1)))]
+    assert found == sorted(expected)
+
+
 def test_license_phrases_and_rules(documents):
     phrases = {"under the mit license": "mit", "cc by nc": "cc-by-nc"}
     texts = [
