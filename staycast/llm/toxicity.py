@@ -1,6 +1,8 @@
 """Predict toxicity categories with a chain of linear classifiers.
 
-The categories have an order. The model of each sees the words of a text and
+The labels only say whether a text is toxic. The earlier categories are kinds of
+toxic texts: groups of labelled ones that share their tell-tale words, whatever
+their language. The last category is the label itself. The categories have an order. The model of each sees the words of a text and
 what the models before it made of the text. For training, those earlier
 probabilities come from models that had not seen the document, so later models
 learn how far earlier ones can be trusted.
@@ -18,15 +20,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staycast.llm.shared import checkpoint, keep_rows
-from staycast.llm.text import ALNUM, batches, hash_phrase, split
-
-#: English words that mark the categories before the last; texts in other
-#: languages are left to the last one, which learns from the labels alone.
-CATEGORIES = {
-    "insult": "idiot moron stupid loser clown fool dumb jerk",
-    "contempt": "pathetic worthless scum trash disgusting garbage vermin filth",
-    "toxic": "",
-}
+from staycast.llm.text import ALNUM, batches, split
+
+#: Kinds of toxic texts, then whether a text is toxic at all.
+CATEGORIES = ("kind_1", "kind_2", "toxic")
+#: Tell-tale features by which toxic texts are grouped into kinds.
+MARKS = 256
 FOLDS = 5
 
 
@@ -158,13 +157,39 @@ def text_features(texts: pa.Array, known: np.ndarray | None = None) -> tuple[np.
     return np.concatenate(rows), np.concatenate(values)
 
 
-def _marked(texts: pa.Array, label: np.ndarray) -> np.ndarray:
-    """Category labels of toxic texts: a word of the category occurs; for the last, the label."""
-    hashes, bounds = split(texts, ALNUM)
-    y = np.zeros((len(label), len(CATEGORIES)), np.int8)
-    for k, words in enumerate(CATEGORIES.values()):
-        hits = np.concatenate([[0], np.cumsum(np.isin(hashes, hash_phrase(words.split())))])
-        y[:, k] = label * (np.diff(hits[bounds]) > 0) if words else label
+def _kinds(sample: Sample, label: np.ndarray, marks: np.ndarray, size: int) -> np.ndarray:
+    """Group the toxic texts by the ``marks`` they share; one column per kind, 1 for its texts.
+
+    Each kind starts from the texts with one mark: the most frequent one first, then
+    those that rarely stand beside the marks chosen before. Texts then move to the
+    kind whose texts they resemble most. Toxic texts without a mark have no kind.
+    """
+    kinds = len(CATEGORIES) - 1
+    y = np.zeros((len(label), kinds), np.int8)
+    place = np.full(size, -1)
+    place[marks] = np.arange(len(marks))
+    table = np.zeros((len(label), len(marks)), np.float32)
+    for own, rows, columns in sample.blocks():
+        at = place[columns]
+        table[own.start + rows[at >= 0], at[at >= 0]] = 1
+    some = np.flatnonzero((label > 0) & table.any(axis=1))
+    if not len(some):
+        return y
+    texts = table[some]
+    count = texts.sum(axis=0)
+    together = texts.T @ texts / np.sqrt(np.outer(count, count) + 1e-9)
+    texts /= np.linalg.norm(texts, axis=1, keepdims=True)
+    apart, centres = np.ones(len(marks)), []
+    for _ in range(kinds):
+        seed = int(np.argmax(count * apart))
+        apart = np.minimum(apart, 1 - together[seed])
+        centres.append(texts[table[some, seed] > 0].mean(axis=0))
+    centres = np.array(centres)
+    for _ in range(10):
+        kind = np.argmax(texts @ (centres / np.linalg.norm(centres, axis=1, keepdims=True)).T, axis=1)
+        for k in np.unique(kind):
+            centres[k] = texts[kind == k].mean(axis=0)
+    y[some, kind] = 1
     return y
 
 
@@ -211,23 +236,21 @@ def fit(
                 row, value = text_features(part.column("text"), features)
                 value = value[np.argsort(row, kind="stable")].astype(np.uint16)
                 ends = np.cumsum(np.bincount(row, minlength=len(part)))[:-1]
-                y = _marked(part.column("text"), part.column("label").to_numpy())
-                columns = [[x.tobytes() for x in z] for z in (np.split(value, ends), y)]
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), *(pa.array(c, pa.binary()) for c in columns)],
-                    ["doc_id", "features", "y"],
-                )
+                coded = pa.array([x.tobytes() for x in np.split(value, ends)], pa.binary())
+                columns = [part.column("doc_id"), coded, part.column("label")]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "features", "label"])
 
     # An id on many rows gives one, so that no more rows than labels reach the driver.
-    coded = text.mapInArrow(encode, "doc_id long, features binary, y binary")
-    rows = coded.groupBy("doc_id").agg(F.min(F.struct("features", "y")).alias("row")).select("doc_id", "row.*").toArrow()
+    encoded = text.mapInArrow(encode, "doc_id long, features binary, label long")
+    rows = encoded.groupBy("doc_id").agg(F.min(F.struct("features", "label")).alias("row")).select("doc_id", "row.*").toArrow()
     rows = rows.sort_by([("doc_id", "ascending"), ("features", "ascending")])
     found = rows["features"].to_pylist()
     spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast(
-        (np.frombuffer(b"".join(found), np.uint16), np.cumsum([0, *(len(x) // 2 for x in found)]))
-    )
-    y = np.frombuffer(b"".join(rows["y"].to_pylist()), np.int8).reshape(-1, len(CATEGORIES))
+    coded = Sample(np.frombuffer(b"".join(found), np.uint16), np.cumsum([0, *(len(x) // 2 for x in found)]))
+    shared = spark.sparkContext.broadcast(tuple(coded))
+    label = rows["label"].to_numpy()
+    marks = np.array([r.feature for r in picked if r.toxic > rate * r.n][:MARKS], np.int64).view(np.uint64)
+    y = np.column_stack([_kinds(coded, label, np.searchsorted(features, marks), len(features)), label])
     earlier, weights = np.zeros((len(y), 0)), []
     for k in range(len(CATEGORIES)):
         w, unseen = _train_folds(spark, shared, earlier, y[:, k], len(features), k == len(CATEGORIES) - 1)

@@ -282,6 +282,25 @@ def test_quality_and_toxicity_learn_from_labels(documents, spark):
     assert kept.columns == table.columns and kept.where("doc_id is null").count() == 1
 
 
+def test_kinds_of_toxic_texts_in_two_languages(documents, spark):
+    pick, texts, labels = random.Random(8), [], []
+    slurs = {"a": ["blork", "snarg", "frump"], "b": ["zwölt", "grüf", "mäck"]}  # made-up insults
+    for i in range(1200):
+        lang, toxic = "ab"[i % 2], i % 5 == 0
+        words = [f"{lang}{pick.randrange(200)}" for _ in range(25)]
+        texts.append((i, " ".join(words + (pick.sample(slurs[lang], 2) if toxic else []))))
+        labels.append((i, int(toxic)))
+    table = documents(texts + [texts[0]] * 3000)  # one labelled id on most rows
+    learnt = spark.createDataFrame(labels[:900], "doc_id long, label int")
+    found = {r.doc_id: r for r in toxicity.toxicity_scores(table, learnt).collect()}
+    assert sum(found[i].flagged != bool(y) for i, y in labels[900:]) <= 3
+    kinds = {"a": set(), "b": set()}
+    for i, y in labels[900:]:
+        if y:
+            kinds["ab"[i % 2]].add(found[i].kind_1 > found[i].kind_2)
+    assert len(kinds["a"]) == len(kinds["b"]) == 1 and kinds["a"] != kinds["b"]
+
+
 def test_empty_tables_give_empty_results(documents, spark, vocabulary):
     none = documents([])
     labels = spark.createDataFrame([], "doc_id long, label int")
