@@ -196,7 +196,8 @@ def find(index: DataFrame, phrases: Phrases, slack: int = 0) -> DataFrame:
     def search(data: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wanted = Phrases(*shared.value)
         for batch in data:
-            for row in batch.to_pylist():
+            for at in range(len(batch)):  # only one segment at a time is copied
+                row = batch.slice(at, 1).to_pylist()[0]
                 terms = np.frombuffer(row["terms"], np.uint64)
                 counts = np.frombuffer(row["counts"], np.int32)
                 places = np.frombuffer(row["places"], np.int32)
