@@ -85,31 +85,50 @@ class Lanes:
             yield slice(at, at + WINDOW), slice(0, int((self.ends > at).sum()))
 
 
-def _squash(x: np.ndarray) -> np.ndarray:
-    return 0.5 * np.tanh(0.5 * x) + 0.5
+def _flat(x: np.ndarray) -> np.ndarray:
+    """One row per step and lane, of values kept as steps x values x lanes."""
+    return x.transpose(0, 2, 1).reshape(-1, x.shape[1])
 
 
-def _read(w: Weights, x: np.ndarray, kept: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
-    """States before and after each step, and the gates and new states in between."""
+def _read(w: Weights, inputs: np.ndarray, kept: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
+    """States before and after each step, and the gates and new states in between.
+
+    Lanes come last everywhere, so that each gate of all lanes is one stretch of memory.
+    """
     steps, lanes = kept.shape
-    before = np.ones((steps, lanes, HIDDEN + 1), np.float32)
-    after = np.ones((steps, lanes, HIDDEN + 1), np.float32)
-    gates = np.empty((steps, lanes, 2 * HIDDEN), np.float32)
-    fresh, drawn = (np.empty((steps, lanes, HIDDEN), np.float32) for _ in range(2))
+    x = np.ascontiguousarray(w.inputs[inputs].transpose(0, 2, 1))
+    before = np.ones((steps, HIDDEN + 1, lanes), np.float32)
+    after = np.ones((steps, HIDDEN + 1, lanes), np.float32)
+    gates = np.empty((steps, 2 * HIDDEN, lanes), np.float32)
+    fresh, drawn = (np.empty((steps, HIDDEN, lanes), np.float32) for _ in range(2))
+    # The gates are 0.5 * tanh(0.5 * x) + 0.5; the inner halves are taken once for all steps.
+    carry, carried = w.carry.T.copy(), np.empty((3 * HIDDEN, lanes), np.float32)
+    carry[: 2 * HIDDEN] *= 0.5
+    x[:, : 2 * HIDDEN] *= 0.5
     for t in range(steps):
-        np.multiply(state, kept[t, :, None], out=before[t, :, :HIDDEN])
-        carried = before[t] @ w.carry
-        gates[t] = _squash(x[t, :, : 2 * HIDDEN] + carried[:, : 2 * HIDDEN])
-        drawn[t] = carried[:, 2 * HIDDEN :]
-        fresh[t] = np.tanh(x[t, :, 2 * HIDDEN :] + gates[t, :, HIDDEN:] * drawn[t])
-        state = fresh[t] + gates[t, :, :HIDDEN] * (before[t, :, :HIDDEN] - fresh[t])
-        after[t, :, :HIDDEN] = state
+        old, gate, new = before[t, :HIDDEN], gates[t], fresh[t]
+        np.multiply(state, kept[t], out=old)
+        np.matmul(carry, before[t], out=carried)
+        np.add(x[t, : 2 * HIDDEN], carried[: 2 * HIDDEN], out=gate)
+        np.tanh(gate, out=gate)
+        gate *= 0.5
+        gate += 0.5
+        drawn[t] = carried[2 * HIDDEN :]
+        np.multiply(gate[HIDDEN:], drawn[t], out=new)
+        new += x[t, 2 * HIDDEN :]
+        np.tanh(new, out=new)
+        state = after[t, :HIDDEN]
+        np.subtract(old, new, out=state)
+        state *= gate[:HIDDEN]
+        state += new
     return before, after, gates, fresh, drawn
 
 
 def _odds(states: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Unscaled probabilities, and what to divide each row by."""
-    p = np.exp(np.clip(states @ weights, -30, 30))
+    p = states @ weights
+    np.clip(p, -30, 30, out=p)
+    np.exp(p, out=p)
     return p, p @ np.ones(p.shape[1], np.float32)
 
 
@@ -153,13 +172,13 @@ def _predict(
 def log_probabilities(w: Weights, lanes: Lanes) -> np.ndarray:
     """The natural log-probability of every word, in the documents' own order."""
     out = np.zeros(lanes.targets.shape, np.float32)
-    state = np.zeros((lanes.targets.shape[1], HIDDEN), np.float32)
+    state = np.zeros((HIDDEN, lanes.targets.shape[1]), np.float32)
     for steps, own in lanes.windows():
         kept, targets = lanes.kept[steps, own], lanes.targets[steps, own]
-        after = _read(w, w.inputs[lanes.inputs[steps, own]], kept, state[own])[1]
-        logs = _predict(w, after.reshape(-1, HIDDEN + 1), targets.ravel(), False)[0]
+        after = _read(w, lanes.inputs[steps, own], kept, state[:, own])[1]
+        logs = _predict(w, _flat(after), targets.ravel(), False)[0]
         out[steps, own] = logs.reshape(targets.shape)
-        state = after[-1, :, :HIDDEN]
+        state = after[-1, :HIDDEN]
     return out.ravel()[lanes.places]
 
 
@@ -172,38 +191,38 @@ class Trainer:
         self.rate, self.step, self.words = rate, 0, 0
 
     def learn(self, lanes: Lanes) -> None:
-        state = np.zeros((lanes.targets.shape[1], HIDDEN), np.float32)
+        state = np.zeros((HIDDEN, lanes.targets.shape[1]), np.float32)
         for steps, own in lanes.windows():
-            state = self._window(lanes.inputs[steps, own], lanes.targets[steps, own], lanes.kept[steps, own], state[own])
+            state = self._window(lanes.inputs[steps, own], lanes.targets[steps, own], lanes.kept[steps, own], state[:, own])
 
     def _window(self, inputs: np.ndarray, targets: np.ndarray, kept: np.ndarray, state: np.ndarray) -> np.ndarray:
         w = self.weights
-        before, after, gates, fresh, drawn = _read(w, w.inputs[inputs], kept, state)
-        _, slopes, pull = _predict(w, after.reshape(-1, HIDDEN + 1), targets.ravel(), True)
-        pull = pull.reshape(after.shape)[:, :, :HIDDEN]
-        given = np.empty((*targets.shape, 3 * HIDDEN), np.float32)
-        passed = np.empty_like(given)
-        back = np.zeros_like(state)
+        before, after, gates, fresh, drawn = _read(w, inputs, kept, state)
+        _, slopes, pull = _predict(w, _flat(after), targets.ravel(), True)
+        pull = np.ascontiguousarray(pull.reshape(*targets.shape, -1)[:, :, :HIDDEN].transpose(0, 2, 1))
+        update, reset = gates[:, :HIDDEN], gates[:, HIDDEN:]
+        of_new = (1 - update) * (1 - fresh * fresh)
+        of_update = (before[:, :HIDDEN] - fresh) * update * (1 - update)
+        of_reset = drawn * reset * (1 - reset)
+        passed = np.empty((len(targets), 3 * HIDDEN, targets.shape[1]), np.float32)
+        new, back = np.empty_like(fresh), np.zeros_like(state)
         for t in range(len(targets) - 1, -1, -1):
-            update, reset = gates[t, :, :HIDDEN], gates[t, :, HIDDEN:]
             here = pull[t] + back
-            new = here * (1 - update) * (1 - fresh[t] * fresh[t])
-            given[t, :, :HIDDEN] = here * (before[t, :, :HIDDEN] - fresh[t])
-            given[t, :, HIDDEN : 2 * HIDDEN] = new * drawn[t]
-            given[t, :, : 2 * HIDDEN] *= gates[t] * (1 - gates[t])
-            given[t, :, 2 * HIDDEN :] = new
-            passed[t] = given[t]
-            passed[t, :, 2 * HIDDEN :] *= reset
-            back = (here * update + passed[t] @ w.carry[:HIDDEN].T) * kept[t, :, None]
+            np.multiply(here, of_new[t], out=new[t])
+            np.multiply(here, of_update[t], out=passed[t, :HIDDEN])
+            np.multiply(new[t], of_reset[t], out=passed[t, HIDDEN : 2 * HIDDEN])
+            np.multiply(new[t], reset[t], out=passed[t, 2 * HIDDEN :])
+            back = (here * update[t] + w.carry[:HIDDEN] @ passed[t]) * kept[t]
+        of_carry = np.matmul(before, passed.transpose(0, 2, 1)).sum(axis=0)
+        passed[:, 2 * HIDDEN :] = new
         order = np.argsort(inputs.ravel(), kind="stable")
         word, heads = np.unique(inputs.ravel()[order], return_index=True)
         of_inputs = np.zeros_like(w.inputs)
-        of_inputs[word] = np.add.reduceat(given.reshape(-1, 3 * HIDDEN)[order], heads)
-        of_carry = before.reshape(-1, HIDDEN + 1).T @ passed.reshape(-1, 3 * HIDDEN)
+        of_inputs[word] = np.add.reduceat(_flat(passed)[order], heads)
         n = int((targets >= 0).sum())
         self._move(slopes._replace(inputs=of_inputs, carry=of_carry), max(n, 1))
         self.words += n
-        return after[-1, :, :HIDDEN]
+        return after[-1, :HIDDEN]
 
     def _move(self, slopes: Weights, n: int) -> None:
         self.step += 1
