@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 # A strict yyyy-MM-dd day, optionally surrounded by white space.
 DAY_PATTERN = r"^\s*([0-9]{4}-[0-9]{2}-[0-9]{2})\s*$"
 
+# A strict yyyy-MM-dd HH:mm:ss time, optionally surrounded by white space.
+TIME_PATTERN = r"^\s*([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2})\s*$"
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -25,6 +28,11 @@ def parse_day(c: Column | str) -> Column:
     return F.regexp_extract(_col(c), DAY_PATTERN, 1).try_cast("date")
 
 
+def parse_time(c: Column | str) -> Column:
+    """Return the time held by text ``c``, without a time zone, or NULL when it is not a real one."""
+    return F.regexp_extract(_col(c), TIME_PATTERN, 1).try_cast("timestamp_ntz")
+
+
 def nights(start: Column | str, end: Column | str) -> Column:
     """Signed whole days from ``start`` to ``end`` (text or date columns)."""
     return F.datediff(_day(end), _day(start))

@@ -17,7 +17,19 @@ from pyspark.sql import functions as F
 
 from staycast.functions.visits import visits_per_hotel_month
 from staycast.operators.dedup import greatest_per_key
-from staycast.plans import booked_stays, guest_overlap, nearest_weather, stay_reports, stay_weather, weather_reports
+from staycast.plans import (
+    booked_stays,
+    bookings,
+    erasure,
+    guest_overlap,
+    guest_segments,
+    nearest_weather,
+    star_schema,
+    stay_reports,
+    stay_weather,
+    temperatures,
+    weather_reports,
+)
 from staycast.plans.batch import (
     Layout,
     batch_run,
@@ -97,6 +109,14 @@ def weather_quality_job(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+# The season after the first weather period.
+OUTLOOK = ("2017-07-01", "2017-09-30")
+
+
+def temperature_outlook_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return temperatures.temperature_outlook(read_weather(spark, source_dir), *OUTLOOK)
+
+
 # Reports over the stays table.
 
 
@@ -278,6 +298,25 @@ def guest_trips_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return booked_stays.guest_trips(_booked(spark, source_dir))
 
 
+def guest_segments_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return guest_segments.guest_segments(_booked(spark, source_dir))
+
+
+def temperature_demand_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return temperatures.temperature_demand(_booked(spark, source_dir), read_weather(spark, source_dir))
+
+
+# Reports over bookings and the searches before them.
+
+
+def booking_pace_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return bookings.booking_pace(read_stays(spark, source_dir), read_table(spark, source_dir, STAY_STATUS))
+
+
+def channel_attribution_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return bookings.channel_attribution(read_stays(spark, source_dir), read_table(spark, source_dir, STAY_STATUS))
+
+
 # Reports over stays and weather together.
 
 
@@ -342,6 +381,11 @@ def stay_weather_wide_refresh_job(spark: SparkSession, source_dir: str) -> DataF
     return refresh_wide_table(read_stays(spark, source_dir), read_weather(spark, source_dir), layout)
 
 
+def star_schema_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    layout = new_layout(spark, "star_schema_run")
+    return star_schema.star_schema_run(read_stays(spark, source_dir), read_weather(spark, source_dir), layout)
+
+
 # Loads and the scheduled job.
 
 
@@ -371,3 +415,14 @@ def batch_rerun_same_input_job(spark: SparkSession, source_dir: str) -> DataFram
     weather = table_path(source_dir, WEATHER)
     batch_run(spark, stays, weather, layout)
     return batch_run(spark, stays, weather, layout)
+
+
+#: Guests without a record since this day are removed.
+ACTIVE_SINCE = "2017-01-01"
+
+
+def erase_inactive_guests_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run the scheduled job, then remove inactive guests from all it left."""
+    layout = new_layout(spark, "erase_inactive_guests")
+    batch_run(spark, table_path(source_dir, STAYS), table_path(source_dir, WEATHER), layout)
+    return erasure.erase_inactive_guests(spark, layout, ACTIVE_SINCE)

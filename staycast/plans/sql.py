@@ -16,3 +16,11 @@ def day_sql(column: str) -> str:
         f"TRY_CAST(regexp_extract({column}, "
         r"'^\s*([0-9]{4}-[0-9]{2}-[0-9]{2})\s*$', 1) AS DATE)"
     )
+
+
+def time_sql(column: str) -> str:
+    """DuckDB expression: the real ``yyyy-MM-dd HH:mm:ss`` time in trimmed text, else NULL."""
+    return (
+        f"TRY_CAST(regexp_extract({column}, "
+        r"'^\s*([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2})\s*$', 1) AS TIMESTAMP)"
+    )

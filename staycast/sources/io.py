@@ -165,6 +165,15 @@ def point_table(spark: SparkSession, namespace: str, name: str, path: str) -> Da
     return spark.table(table)
 
 
+def forget_earlier_rows(spark: SparkSession, namespace: str, name: str, path: str) -> None:
+    """Overwrite what a replaced Parquet table held before with an empty dataset.
+
+    ``path`` is the one given to ``replace_table``. The table itself stays as it is.
+    """
+    nothing = spark.table(qualified(namespace, name)).limit(0)
+    nothing.write.mode("overwrite").parquet(spare_folder(spark, namespace, [name], path))
+
+
 def append_table(df: DataFrame, namespace: str, name: str, path: str) -> None:
     """Append ``df`` to table ``namespace.name`` at ``path``, creating it if needed."""
     df.write.mode("append").format("parquet").option("path", path).saveAsTable(
