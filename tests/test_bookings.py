@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
+import duckdb
 import numpy as np
 import pytest
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from staycast.plans import bookings, erasure, jobs, star_schema, stay_weather, temperatures
@@ -60,35 +62,35 @@ def test_path_ends_are_included(spark):
     assert got == {0: (1, 0, 0.5), 1: (1, 0, 0.0), 2: (1, 1, 0.5), 3: (1, 0, 0.0)}
 
 
-def test_erased_guests_leave_no_trace(spark, data_root):
-    source = f"{data_root}/odd"
+def test_erased_guests_leave_no_trace(spark):
+    """The guests' times are made up: guest 1 has an old and a recent record, guests 2 and 3 no recent one."""
+    source = fresh_dir(spark, "erasure_source")
+    visits = [(i, 1 + i % 2, "2017-01-01", "2017-01-09") for i in range(6)]
+    users = [1, 1, 2, 3, 4, 4]
+    times = ["2015-01-01 00:00:00", " 2017-01-01 00:00:00 ", "2016-12-31 23:59:59", "2017-02-30 00:00:00", None, "2018-01-01 00:00:00"]
+
+    def pick(values) -> Column:
+        return F.element_at(F.array(*map(F.lit, values)), (F.col("id") + 1).cast("int"))
+
+    stays = edge_stays(spark, visits).withColumns({"user_id": pick(users).cast("long"), "date_time": pick(times)})
+    stays.write.parquet(f"{source}/stays.parquet")
+    edge_weather(spark).write.parquet(f"{source}/hotel_weather.parquet")
     layout = Layout("erasure_test", fresh_dir(spark, "erasure"))
-    before = batch_run(spark, f"{source}/stays.parquet", f"{source}/hotel_weather.parquet", layout).collect()
+    batch_run(spark, f"{source}/stays.parquet", f"{source}/hotel_weather.parquet", layout)
     counts = erasure.erase_inactive_guests(spark, layout, "2017-01-01").collect()
 
-    con = duck(source)
-    con.execute(
-        "CREATE TABLE remaining AS SELECT * FROM stays WHERE user_id IN (SELECT user_id FROM stays WHERE "
-        "TRY_CAST(regexp_extract(date_time, '^\\s*(\\d{4}-\\d\\d-\\d\\d \\d\\d:\\d\\d:\\d\\d)\\s*$', 1) AS TIMESTAMP)"
-        " >= '2017-01-01')"
-    )
-    left = spark.table("erasure_test.stays")
-    assert 0 < left.count() < dict(before)["stays"]
-    assert spark_bag(left) == duck_bag(con, "SELECT * FROM remaining", left.columns)
-    con.execute("CREATE TABLE gone AS SELECT user_id FROM stays EXCEPT SELECT user_id FROM remaining")
-    con.execute("DROP VIEW stays")
-    con.execute("CREATE VIEW stays AS SELECT * FROM remaining")
-    wide = f"SELECT count(*), count(DISTINCT user_id) FROM ({stay_weather.STAY_WEATHER_WIDE_SQL})"
-    joined = spark.table("erasure_test.joined_data")
-    assert (joined.count(), joined.select("user_id").distinct().where("user_id is not null").count()) == con.execute(
-        wide
-    ).fetchone()
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW stays AS FROM read_parquet('{source}/stays.parquet/*.parquet') WHERE user_id IN (1, 4)")
+    con.execute(f"CREATE VIEW hotel_weather AS FROM read_parquet('{source}/hotel_weather.parquet/*.parquet')")
+    left, joined = spark.table("erasure_test.stays"), spark.table("erasure_test.joined_data")
+    assert left.count() == 4 and spark_bag(left) == duck_bag(con, "FROM stays", left.columns)
+    assert spark_bag(joined) == duck_bag(con, stay_weather.STAY_WEATHER_WIDE_SQL, joined.columns)
     assert dict(counts)["stay_weather_wide"] == joined.count()
 
     # Every file under the output folder, whether a table reads it or not.
     for folder in ("tables/erasure_test/stays", "tables/erasure_test/joined_data", "stay_weather_wide"):
         files = f"read_parquet('{layout.out}/{folder}/**/*.parquet')"
-        assert con.execute(f"SELECT count(*) FROM {files} WHERE user_id IN (FROM gone)").fetchone() == (0,)
+        assert con.execute(f"SELECT count(*) FROM {files} WHERE user_id IN (2, 3)").fetchone() == (0,)
     assert erasure.erase_inactive_guests(spark, layout, "2017-01-01").collect() == counts
 
 
