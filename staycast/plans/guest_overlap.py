@@ -1,22 +1,28 @@
 """Hotels that share their guests: recommendations from what guests visited.
 
-Two hotels are alike if many of their guests are the same people. Most guests visit
-few hotels, so their hotel pairs can simply be counted. A guest of very many hotels
-would add a pair for every two of them. Such guests are set aside: what they can add
-to a pair is bounded, and only pairs that this bound lets into a hotel's top ranks are
-looked up among them.
+Two hotels are alike if many of their guests are the same people. Listing every two
+hotels of a guest would fill the disk, as some guests visit very many hotels. So each
+guest's hotels travel as one list, and the tasks that receive it count shared guests
+in memory: each task has a part of the hotels and meets all their guests.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections import defaultdict
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staycast.operators.topk import top_k_ranked
 from staycast.sources.tables import ensure_checkpoint_dir
 
-#: Guests of more hotels than this are set aside.
-MANY_HOTELS = 100
+#: Counts that one task holds at most, of four bytes each: its hotels times all hotels.
+COUNTS_PER_TASK = 1 << 24
+#: Parts that the hotels are dealt into at least.
+LEAST_PARTS = 12
 
 ALSO_VISITED_HOTELS_SQL = """
 WITH visits AS (
@@ -35,97 +41,64 @@ FROM alike QUALIFY rankings <= 10
 """
 
 
-def _similarity(shared: Column) -> Column:
-    """Shared guests as a part of all guests of two hotels."""
-    return shared / (F.col("guests") + F.col("other_guests") - shared)
-
-
-def also_visited_hotels(stays: DataFrame, k: int = 10, many_hotels: int = MANY_HOTELS) -> DataFrame:
+def also_visited_hotels(stays: DataFrame, k: int = 10, many_hotels: int | None = None) -> DataFrame:
     """For each hotel, the other hotels ranked up to ``k`` by how much their guests overlap.
 
     Columns: ``hotel_id, other_id, shared_guests, similarity, rankings``. Ties share a
     rank. Guests are distinct users; rows without a hotel or a user are left out, and
-    so are hotels without a common guest. ``many_hotels`` changes the work, not the result.
+    so are hotels without a common guest. A task counts for about ``many_hotels`` hotels
+    (by default as many as fit its memory), which changes the work, not the result.
     """
     ensure_checkpoint_dir(stays.sparkSession)
     visits = stays.where("hotel_id is not null and user_id is not null").select("hotel_id", "user_id").distinct()
     visits = visits.checkpoint()
     sizes = visits.groupBy("hotel_id").agg(F.count("*").alias("guests"))
-    busy = visits.groupBy("user_id").agg(F.count("*").alias("n_hotels")).where(F.col("n_hotels") > many_hotels)
-    busy = busy.select("user_id").checkpoint()
-    pairs = _common_pairs(visits.join(busy, "user_id", "left_anti"))
-    others = sizes.select(F.col("hotel_id").alias("other_id"), F.col("guests").alias("other_guests"))
-    if not busy.isEmpty():
-        pairs = _with_busy_guests(pairs, visits.join(busy, "user_id"), sizes, k)
-    alike = pairs.join(sizes, "hotel_id").join(others, "other_id").withColumn("similarity", _similarity(F.col("shared_guests")))
-    ranked = top_k_ranked(alike, F.desc("similarity"), k, ["hotel_id"])
-    return ranked.select("hotel_id", "other_id", "shared_guests", "similarity", "rankings")
-
-
-def _common_pairs(visits: DataFrame) -> DataFrame:
-    """How many guests every two hotels share, in both directions."""
-    other = visits.withColumnRenamed("hotel_id", "other_id")
-    once = visits.join(other, "user_id").where("hotel_id < other_id").groupBy("hotel_id", "other_id")
-    counted = once.agg(F.count("*").alias("shared_guests"))
-    return counted.unionByName(
-        counted.select(F.col("other_id").alias("hotel_id"), F.col("hotel_id").alias("other_id"), "shared_guests")
+    n_hotels = sizes.count()
+    many_hotels = many_hotels or min(COUNTS_PER_TASK // max(n_hotels, 1), -(-n_hotels // LEAST_PARTS))
+    parts = -(-n_hotels // max(many_hotels, 1)) or 1
+
+    def part(hotel):
+        return F.pmod(F.xxhash64(hotel), F.lit(parts)).cast("int")
+
+    # One row for each hotel.
+    hotels = sizes.withColumn("part", part("hotel_id")).toPandas().sort_values("hotel_id")
+    guests = visits.groupBy("user_id").agg(F.collect_list("hotel_id").alias("hotels")).where(F.size("hotels") > 1)
+    dealt = guests.select("hotels", F.explode(F.array_distinct(F.transform("hotels", part))).alias("part"))
+    alike = dealt.repartitionById(parts, "part").mapInArrow(
+        _nearest_partners(*(hotels[c].to_numpy() for c in ("hotel_id", "guests", "part")), k),
+        "hotel_id long, other_id long, shared_guests long, similarity double",
     )
+    return top_k_ranked(alike, F.desc("similarity"), k, ["hotel_id"])
 
 
-def _with_busy_guests(pairs: DataFrame, busy: DataFrame, sizes: DataFrame, k: int) -> DataFrame:
-    """Pairs with their full counts, without those that cannot be among a hotel's top ``k``.
+def _nearest_partners(ids: np.ndarray, guests: np.ndarray, part: np.ndarray, k: int) -> Callable:
+    """A function that counts shared guests and keeps each hotel's ``k`` most similar partners, with ties.
 
-    ``pairs`` counts all other guests, ``busy`` holds the visits of guests set aside.
-
-    1. Each busy guest's smallest hotels are certain partners of all its hotels. With the
-       counted pairs they give every hotel ``k`` partners, and so a similarity that a
-       partner must reach.
-    2. Two hotels that only busy guests share have at most as many guests in common as
-       either has busy ones. This bounds the size of partners that can reach the
-       similarity, so each hotel meets only those of a busy guest's hotels.
-    3. Busy guests are counted for the pairs that are left.
+    ``ids`` are all hotels in order, with their number of ``guests`` and their ``part``.
     """
-    of_hotel = busy.groupBy("hotel_id").agg(F.count("*").alias("busy"))
-    known = sizes.join(of_hotel, "hotel_id", "left").na.fill(0, ["busy"]).checkpoint()
-    partner = known.select(*(F.col(c).alias(n) for c, n in (("hotel_id", "other_id"), ("guests", "other_guests"), ("busy", "other_busy"))))
-    busy = busy.join(known, "hotel_id").checkpoint()
-
-    smallest = Window.partitionBy("user_id").orderBy("guests", "hotel_id")
-    few = busy.withColumn("place", F.row_number().over(smallest)).where(F.col("place") <= k + 1)
-    certain = busy.select("user_id", "hotel_id").join(few.select("user_id", F.col("hotel_id").alias("other_id")), "user_id")
-    certain = certain.where("hotel_id <> other_id").select("hotel_id", "other_id").distinct()
-    found = pairs.withColumn("sure", F.lit(0)).unionByName(
-        certain.select("*", F.lit(0).cast("long").alias("shared_guests"), F.lit(1).alias("sure"))
-    )
-    found = found.groupBy("hotel_id", "other_id").agg(F.sum("shared_guests").alias("counted"), F.max("sure").alias("sure"))
-    found = found.join(known, "hotel_id").join(partner, "other_id").checkpoint()
-
-    best = Window.partitionBy("hotel_id").orderBy(F.desc("least"))
-    least = found.select("hotel_id", _similarity(F.col("counted") + F.col("sure")).alias("least"))
-    reach = least.withColumn("place", F.row_number().over(best)).where(F.col("place") == k)
-    reach = reach.select("hotel_id", F.col("least").alias("reach")).checkpoint()
-
-    most = F.col("counted") + F.least("busy", "other_busy")
-    hopeful = found.join(reach, "hotel_id", "left").where(_similarity(most) >= F.coalesce("reach", F.lit(0.0)))
-
-    def size_class(n: Column) -> Column:
-        return F.floor(F.log2(F.greatest(n, F.lit(1)))).cast("int")
-
-    # shared / (guests + other - shared) >= reach, solved for other, with room for rounding
-    largest = F.col("busy") * (1 + 1 / F.col("reach")) - F.col("guests") + 1
-    asking = busy.join(reach, "hotel_id").withColumn("largest", largest).where("largest >= 1")
-    lowest = size_class(F.col("guests") * F.col("reach") * 0.999)
-    asking = asking.withColumn("class", F.explode(F.sequence(F.least(lowest, size_class(F.col("largest"))), size_class(F.col("largest")))))
-    answering = busy.select("user_id", F.col("hotel_id").alias("other_id"), F.col("guests").alias("size"), size_class(F.col("guests")).alias("class"))
-    more = asking.join(answering, ["user_id", "class"]).where("hotel_id <> other_id and size <= largest")
-    more = more.select("hotel_id", "other_id").distinct()
-
-    left = hopeful.select("hotel_id", "other_id", "counted").unionByName(more.select("*", F.lit(0).cast("long").alias("counted")))
-    # A pair found both ways keeps its count; one that was ruled out before is counted whole again.
-    left = left.select("hotel_id", "other_id").distinct().join(pairs, ["hotel_id", "other_id"], "left").na.fill(0, ["shared_guests"])
-    left = left.checkpoint()
-    guests = busy.select("hotel_id", "user_id")
-    both = left.join(guests, "hotel_id").join(guests.withColumnRenamed("hotel_id", "other_id"), ["other_id", "user_id"])
-    added = both.groupBy("hotel_id", "other_id").agg(F.count("*").alias("added"))
-    whole = left.join(added, ["hotel_id", "other_id"], "left").na.fill(0, ["added"])
-    return whole.select("hotel_id", "other_id", (F.col("shared_guests") + F.col("added")).alias("shared_guests"))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shared = defaultdict(lambda: np.zeros(len(ids), np.int32))
+        for batch in batches:
+            lists = batch.column("hotels")
+            lengths = lists.value_lengths().to_numpy()
+            places = np.searchsorted(ids, lists.flatten().to_numpy())
+            ends = np.repeat(np.cumsum(lengths), lengths)
+            own = part[places] == np.repeat(batch.column("part").to_numpy(), lengths)
+            starts = (ends - np.repeat(lengths, lengths))[own]
+            for hotel, start, end in zip(places[own].tolist(), starts.tolist(), ends[own].tolist()):
+                shared[hotel][places[start:end]] += 1
+        for hotel, counts in shared.items():
+            counts[hotel] = 0
+            others = np.flatnonzero(counts)
+            both = counts[others].astype(np.int64)
+            similarity = both / (guests[hotel] + guests[others] - both)
+            if len(others) > k:
+                best = similarity >= np.partition(similarity, -k)[-k]
+                others, both, similarity = others[best], both[best], similarity[best]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(others), ids[hotel])), pa.array(ids[others]), pa.array(both), pa.array(similarity)],
+                names=["hotel_id", "other_id", "shared_guests", "similarity"],
+            )
+
+    return count

@@ -39,6 +39,13 @@ def test_hotels_that_share_one_guest_only(spark):
     assert guest_overlap.also_visited_hotels(stays.limit(0)).count() == 0
 
 
+def test_no_join_lists_the_hotel_pairs_of_a_guest(spark):
+    stays = spark.createDataFrame([(hotel, guest) for hotel in range(150) for guest in range(3)], "hotel_id long, user_id long")
+    found = guest_overlap.also_visited_hotels(stays)
+    assert "Join" not in found._jdf.queryExecution().toString()
+    assert found.where("shared_guests = 3 and similarity = 1 and rankings = 1").count() == 150 * 149
+
+
 WEATHER = "id long, wthr_date string, avg_tmpr_c double, latitude double, longitude double"
 
 
