@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from staycast.operators.dedup import latest_per_key
+from staycast.operators.dedup import greatest_per_key, latest_per_key
 from staycast.operators.skew import hot_keys, key_counts, skew_full_outer_join
 from staycast.plans import stay_reports
 from staycast.sources.tables import STAY_COLUMNS
@@ -92,6 +92,14 @@ def test_upsert_latest_against_brute_force(spark):
     assert spark_bag(again) == spark_bag(latest_per_key(stays, later, "id", "date_time"))
 
 
+def test_greatest_rows_with_wanted_columns(spark):
+    rows = [(k, v, w, "x" * v) for k in range(5) for v in (1, 2) for w in (3, 4)] + [(None, 9, 9, "")]
+    df = spark.createDataFrame(rows, "k long, v int, w int, text string")
+    whole, some = greatest_per_key(df, "k", "v"), greatest_per_key(df, "k", "v", wanted=("w", "k"))
+    assert sorted(map(tuple, whole.collect())) == [(k, 2, 4, "xx") for k in range(5)]
+    assert some.columns == ["w", "k"] and sorted(map(tuple, some.collect())) == [(4, k) for k in range(5)]
+
+
 def test_upsert_keeps_columns_in_order(spark, data_root):
     stays = spark.read.parquet(f"{data_root}/odd/stays.parquet")
     later = spark.read.parquet(f"{data_root}/odd/stays_redelivery.parquet")

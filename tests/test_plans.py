@@ -9,6 +9,7 @@ import re
 import pytest
 
 from staycast.functions.visits import visits_per_hotel_month
+from staycast.operators.dedup import greatest_per_key
 from staycast.plans import stay_reports, stay_weather, weather_reports
 from staycast.sources.tables import read_redelivery, read_stays, read_weather
 
@@ -121,3 +122,10 @@ def test_stay_pool_is_split_by_range_segments(inputs):
     # checkpointed rows, never per stay id alone.
     assert re.search(r"lead\(avg_tmpr_c[^\n]*windowspecdefinition\(_seq_part#\d+, b_id", text)
     assert "Scan ExistingRDD" in text
+
+
+def test_greatest_rows_join_without_moving_again(inputs):
+    stays, _, delivery = inputs
+    newest = greatest_per_key(stays, "id", "date_time").hint("merge")
+    shown = plan(newest.join(delivery.select("id").distinct(), "id", "left_semi"), "simple")
+    assert shown.count("Exchange hashpartitioning") == 2  # one for each side
