@@ -15,6 +15,8 @@ from staycast.sources.tables import ensure_checkpoint_dir
 
 DAYS_BEFORE = (90, 60, 30, 14, 7, 0)
 PATH_DAYS = 30
+#: Guests with more counted records than this have them spread over many tasks.
+MOST_AT_ONCE = 10_000
 
 
 def booked_spans(status: DataFrame) -> DataFrame:
@@ -103,7 +105,9 @@ GROUP BY ALL
 """
 
 
-def channel_attribution(stays: DataFrame, status: DataFrame, days: int = PATH_DAYS) -> DataFrame:
+def channel_attribution(
+    stays: DataFrame, status: DataFrame, days: int = PATH_DAYS, most_at_once: int = MOST_AT_ONCE
+) -> DataFrame:
     """Searches, bookings and credit of each channel and month.
 
     Every stay id gives one record, its newest, if that has a real time. A booking's path
@@ -112,13 +116,15 @@ def channel_attribution(stays: DataFrame, status: DataFrame, days: int = PATH_DA
     months, searches, bookings, credit``.
 
     Paths are never listed record by record. Records are counted per guest, channel and
-    second, and a path is the difference of two running counts. These run within one day
-    and over the days before it, so even a guest with most of all records is spread over
-    many tasks.
+    second. Guests with up to ``most_at_once`` such counts are credited in one pass over
+    each guest's records. For the others a path is the difference of two running counts,
+    within one day and over the days before it, so even a guest with most of all records
+    is spread over many tasks.
     """
     ensure_checkpoint_dir(stays.sparkSession)
     at = parse_time("date_time")
-    records = greatest_per_key(stays, "id", "date_time").select(
+    needed = ("id", "date_time", "user_id", "channel")
+    records = greatest_per_key(stays, "id", "date_time", wanted=needed).select(
         "id",
         "user_id",
         "channel",
@@ -133,7 +139,12 @@ def channel_attribution(stays: DataFrame, status: DataFrame, days: int = PATH_DA
         .agg(F.count("*").alias("searches"), F.count("_booked").alias("bookings"))
         .checkpoint()
     )
-    credit = _credit(counted, days)
+    known = counted.where("user_id is not null")
+    busy = known.groupBy("user_id").count().where(F.col("count") > most_at_once).select("user_id")
+    busy = F.broadcast(busy)  # at most one guest for every most_at_once records
+    credit = _credit_by_guest(known.join(busy, "user_id", "left_anti"), days).unionByName(
+        _credit(known.join(busy, "user_id", "left_semi"), days)
+    )
     months = counted.withColumn("credit", F.lit(0.0)).unionByName(
         credit.withColumns({"searches": F.lit(0), "bookings": F.lit(0)}), allowMissingColumns=True
     )
@@ -142,6 +153,32 @@ def channel_attribution(stays: DataFrame, status: DataFrame, days: int = PATH_DA
     )
 
 
+def _credit_by_guest(counted: DataFrame, days: int) -> DataFrame:
+    """What ``_credit`` finds, summed by booking month, with all records of a guest in one task.
+
+    A record belongs to the paths of the bookings up to ``days`` days after it. They lie in
+    so few months in a row that the month's number modulo ``months`` tells them apart.
+    """
+    span, months = days * 86400, days // 28 + 2
+    month = F.year("day") * 12 + F.month("day")
+    by_time = Window.partitionBy("user_id").orderBy("_at")
+    path = F.sum("searches").over(by_time.rangeBetween(-span, 0))
+    shares = counted.withColumn("_at", F.unix_date("day").cast("long") * 86400 + F.col("second")).withColumn(
+        "_share", F.when(F.col("bookings") > 0, F.col("bookings") / path)
+    )
+    later = by_time.rangeBetween(0, span)
+    sums = [F.sum(F.when(month % months == m, F.col("_share"))).over(later) for m in range(months)]
+    found = shares.select("channel", "day", "searches", month.alias("_month"), F.array(*sums).alias("_sums"))
+    credits = [
+        F.struct(
+            F.add_months(F.trunc("day", "month"), m).alias("day"),
+            (F.col("searches") * F.get("_sums", (F.col("_month") + m) % months)).alias("credit"),
+        )
+        for m in range(months)
+    ]
+    return found.select("channel", F.inline(F.array(*credits))).where("credit is not null")
+
+
 def _credit(counted: DataFrame, days: int) -> DataFrame:
     """What each ``channel`` gets from the bookings of one guest and second of a ``day``."""
     booking = counted.groupBy("user_id", "day", "second").agg(F.sum("bookings").alias("bookings"))

@@ -62,6 +62,23 @@ def test_path_ends_are_included(spark):
     assert got == {0: (1, 0, 0.5), 1: (1, 0, 0.0), 2: (1, 1, 0.5), 3: (1, 0, 0.0)}
 
 
+@pytest.mark.parametrize("most_at_once", [0, 3, 1000])
+def test_credit_of_busy_and_other_guests(most_at_once, spark, data_root):
+    stays, status = (spark.read.parquet(f"{data_root}/sf0.001/{name}.parquet") for name in ("stays", "stay_status"))
+    df = bookings.channel_attribution(stays, status, most_at_once=most_at_once)
+    assert spark_bag(df) == duck_bag(duck(f"{data_root}/sf0.001"), bookings.CHANNEL_ATTRIBUTION_SQL, df.columns)
+
+
+def test_credit_reaches_the_month_after_next(spark):
+    """A search on 31 January lies in the path of a booking on 2 March; both times are made up."""
+    stays = edge_stays(spark, [(1, 1, None, None), (2, 1, None, None)])
+    when = F.when(F.col("id") == 1, "2017-01-31 09:00:00").otherwise("2017-03-02 09:00:00")
+    stays = stays.withColumns({"date_time": when, "user_id": F.lit(9), "channel": F.col("id").cast("int")})
+    status = spark.createDataFrame([(1, 2, "booked")], "change_id long, stay_id long, status string")
+    got = {(r.channel, r.months): r.credit for r in bookings.channel_attribution(stays, status).collect()}
+    assert got == {(1, 1): 0.0, (1, 3): 0.5, (2, 3): 0.5}
+
+
 def test_erased_guests_leave_no_trace(spark):
     """The guests' times are made up: guest 1 has an old and a recent record, guests 2 and 3 no recent one."""
     source = fresh_dir(spark, "erasure_source")
