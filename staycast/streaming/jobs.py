@@ -38,6 +38,9 @@ from staycast.plans.weather_reports import weather_quality
 from staycast.sources.io import ensure_namespace, point_table, qualified
 from staycast.streaming.runner import start
 
+#: Fixed tables of more rows are shuffled in each micro-batch rather than broadcast.
+MOST_BROADCAST_ROWS = 500_000
+
 
 def _ensure_table(spark: SparkSession, namespace: str, name: str, path: str, schema) -> None:
     ensure_namespace(spark, namespace)
@@ -282,6 +285,15 @@ def stay_date_quality_stream(
     )
 
 
+def _unless_large(fixed: DataFrame, most_rows: int) -> DataFrame:
+    """Keep a fixed table of more than ``most_rows`` rows from being broadcast in every micro-batch.
+
+    Spark goes by the size of its compressed files, which says little about its rows in memory,
+    and each broadcast passes them all through the driver.
+    """
+    return fixed.hint("merge") if fixed.count() > most_rows else fixed
+
+
 def stay_endpoint_readings_stream(
     stays: DataFrame,
     weather: DataFrame,
@@ -289,8 +301,10 @@ def stay_endpoint_readings_stream(
     path: str,
     checkpoint: str,
     until_caught_up: bool = True,
+    most_broadcast_rows: int = MOST_BROADCAST_ROWS,
 ) -> StreamingQuery:
     """Endpoint readings of arriving stays against a fixed weather table, appended."""
+    weather = _unless_large(weather, most_broadcast_rows)
     matches = endpoint_matches(stays, weather, "avg_tmpr_c", "address")
     return append_to_table(
         matches, namespace, "stay_endpoint_readings", path, checkpoint, until_caught_up

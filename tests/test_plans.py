@@ -10,8 +10,10 @@ import pytest
 
 from staycast.functions.visits import visits_per_hotel_month
 from staycast.operators.dedup import greatest_per_key
+from staycast.operators.endpoints import endpoint_matches
 from staycast.plans import stay_reports, stay_weather, weather_reports
 from staycast.sources.tables import read_redelivery, read_stays, read_weather
+from staycast.streaming import jobs as streams
 
 
 def plan(df, mode: str = "formatted") -> str:
@@ -129,3 +131,11 @@ def test_greatest_rows_join_without_moving_again(inputs):
     newest = greatest_per_key(stays, "id", "date_time").hint("merge")
     shown = plan(newest.join(delivery.select("id").distinct(), "id", "left_semi"), "simple")
     assert shown.count("Exchange hashpartitioning") == 2  # one for each side
+
+
+def test_large_fixed_tables_are_not_broadcast_by_streams(inputs):
+    stays, weather, _ = inputs
+    for most_rows, broadcast in ((weather.count(), True), (weather.count() - 1, False)):
+        fixed = streams._unless_large(weather, most_rows)
+        shown = plan(endpoint_matches(stays, fixed, "avg_tmpr_c"), "simple")
+        assert ("BroadcastHashJoin" in shown) == broadcast
