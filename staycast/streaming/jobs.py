@@ -351,6 +351,7 @@ def extended_stay_weather_stream(
     checkpoint: str,
     longer_than: int = 7,
     until_caught_up: bool = True,
+    most_broadcast_rows: int = MOST_BROADCAST_ROWS,
 ) -> StreamingQuery:
     """Match arriving long stays with their endpoint readings, for ``pooled_matches``.
 
@@ -360,7 +361,7 @@ def extended_stay_weather_stream(
     """
     long = stays.where(F.col("id").isNotNull() & is_longer_than("srch_ci", "srch_co", longer_than))
     matches = (
-        endpoint_matches(long, weather, "avg_tmpr_c", "address")
+        endpoint_matches(long, _unless_large(weather, most_broadcast_rows), "avg_tmpr_c", "address")
         .where(F.col("avg_tmpr_c").isNotNull())
         .select("b_id", "checkin", "checkout", "address", "avg_tmpr_c")
     )
