@@ -177,3 +177,14 @@ def test_batch_run_can_refresh_the_wide_table(spark, data_root, scratch):
     readings = weather.where("id = 1").count()
     assert rows[1] - rows[0] == readings
     assert spark.table(f"{layout.namespace}.joined_data").count() == rows[1]
+
+
+def test_export_gives_each_stored_file_its_own_task(spark, scratch):
+    base = f"{scratch}/export/{uuid.uuid4().hex}"
+    spark.range(0, 4000, 1, 40).write.parquet(f"{base}/table")
+    setting = "spark.sql.files.minPartitionNum"
+    before = spark.conf.get(setting, None)
+    io.export_table(spark.read.parquet(f"{base}/table"), f"{base}/copy")
+    assert len([name for name in os.listdir(f"{base}/copy") if name.endswith(".parquet")]) == 40
+    assert spark.read.parquet(f"{base}/copy").distinct().count() == 4000
+    assert spark.conf.get(setting, None) == before
