@@ -39,7 +39,8 @@ def write_version(df: DataFrame, namespace: str, name: str, path: str, keep: int
     known = kept_versions(spark, namespace, name)
     number = max(known, default=0) + 1
     folder = spare_folder(spark, namespace, [name, *(f"{name}_v{n}" for n in known)], path)
-    df.write.mode("overwrite").parquet(folder)
+    # Versions repeat most of each other's rows, so they are stored more tightly than by default.
+    df.write.mode("overwrite").option("compression", "zstd").parquet(folder)
     point_table(spark, namespace, f"{name}_v{number}", folder)
     point_table(spark, namespace, name, folder)
     for old in known:

@@ -73,3 +73,17 @@ def test_delivery_is_merged_listed_and_taken_back(folder, spark, data_root, plac
     assert sorted(map(repr, spark.table(f"{place[0]}.stays").collect())) == sorted(map(repr, old.values()))
     merged = versions.read_version(spark, place[0], "stays", 2)
     assert sorted(map(repr, merged.collect())) == sorted(map(repr, (old | new).values()))
+
+
+def test_versions_take_less_room_than_plain_files(spark, data_root, scratch, place):
+    namespace, path = place
+    stays = read_stays(spark, f"{data_root}/sf0.01").coalesce(1)
+    versions.write_version(stays, namespace, "t", path)
+    plain = f"{scratch}/plain/{uuid.uuid4().hex}"
+    stays.write.parquet(plain)
+
+    def size(folder):
+        return sum(os.path.getsize(f"{where}/{file}") for where, _, files in os.walk(folder) for file in files)
+
+    assert size(path) < 0.9 * size(plain)
+    assert spark.table(f"{namespace}.t").count() == stays.count()
