@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 import uuid
+from pathlib import Path
+from urllib.parse import urlsplit
 
 from pyspark.sql import functions as F
 
@@ -188,3 +190,27 @@ def test_export_gives_each_stored_file_its_own_task(spark, scratch):
     assert len([name for name in os.listdir(f"{base}/copy") if name.endswith(".parquet")]) == 40
     assert spark.read.parquet(f"{base}/copy").distinct().count() == 4000
     assert spark.conf.get(setting, None) == before
+
+
+def _files(folder: str) -> dict[str, bytes]:
+    return {p.name: p.read_bytes() for p in Path(folder).rglob("*.parquet")}
+
+
+def test_wide_export_copies_the_files_of_the_table(spark, scratch):
+    layout = _layout(scratch)
+    stays, weather = edge_stays(spark), edge_weather(spark)
+    spark.range(3).write.parquet(layout.export("stay_weather_wide"))
+    got = refresh_wide_table(stays, weather, layout)
+    stored = io.table_location(spark, layout.namespace, "joined_data")
+    assert _files(layout.export("stay_weather_wide")) == _files(urlsplit(stored).path)
+    assert spark_bag(got) == spark_bag(stay_weather.stay_weather_wide(stays, weather))
+    assert os.path.exists(layout.export("stay_weather_wide") + "/_SUCCESS")
+
+
+def test_table_of_another_format_is_exported_as_parquet(spark, scratch):
+    layout = _layout(scratch)
+    io.ensure_namespace(spark, layout.namespace)
+    rows = spark.createDataFrame([(1, "a"), (1, "a"), (None, "b")], "Provider int, Location string")
+    io.replace_table(rows, layout.namespace, "t", layout.table("t"), "orc")
+    io.copy_table(spark, layout.namespace, "t", layout.export("t"))
+    assert spark_bag(spark.read.parquet(layout.export("t"))) == spark_bag(rows)
